@@ -43,16 +43,15 @@ def resolve_app_ids(df: DataFrame, registry: DataFrame, appid_col: str = "appid"
     by_name = F.broadcast(projects.select(F.col("project").alias("_np"), F.lit(True).alias("_np_known")))
 
     a = F.col(appid_col)
-    out = df.withColumn("_parts", appid_fn.parts(a)).withColumn("_wf", appid_fn.well_formed(a))
+    out = appid_fn.with_parts(df, a).withColumn("_wf", appid_fn.well_formed(a))
     out = out.join(apps, a == apps["app_id"], "left").drop("app_id")
-    out = out.join(by_parsed, F.col("_parts.project") == F.col("_pp"), "left").drop("_pp")
+    out = out.join(by_parsed, F.col("_app_project") == F.col("_pp"), "left").drop("_pp")
     out = out.join(by_name, a == F.col("_np"), "left").drop("_np")
 
     trusted = F.lit(False)
     for prefix in trusted_prefixes or []:
         trusted = trusted | a.startswith(prefix)
-    parsed = F.col("_parts")
-    has_ident = parsed["identifier"].isNotNull()
+    has_ident = F.col("_app_identifier").isNotNull()
     rule1 = F.col("_wf") & trusted
     rule2 = F.col("_reg_project").isNotNull() & F.col("_wf")
     rule3 = F.col("_reg_project").isNull() & F.col("_wf") & F.col("_pp_known").isNotNull()
@@ -63,15 +62,15 @@ def resolve_app_ids(df: DataFrame, registry: DataFrame, appid_col: str = "appid"
         .when(rule4, F.lit("project"))
     )
     out = out.withColumn("_how", how)
-    lang = appid_fn.alias(parsed["language"], language_aliases or appid_fn.LANGUAGE_ALIASES)
-    plat = appid_fn.alias(parsed["platform"], platform_aliases or appid_fn.PLATFORM_ALIASES)
+    lang = appid_fn.alias(F.col("_app_language"), language_aliases or appid_fn.LANGUAGE_ALIASES)
+    plat = appid_fn.alias(F.col("_app_platform"), platform_aliases or appid_fn.PLATFORM_ALIASES)
     parsed_only = F.col("_how") == "parsed"
     out = out.select(
         *[c for c in df.columns if c not in ("project", "platform", "language", "identifier")],
-        F.when(parsed_only, parsed["project"]).when(F.col("_how") == "project", a).alias("project"),
+        F.when(parsed_only, F.col("_app_project")).when(F.col("_how") == "project", a).alias("project"),
         F.when(parsed_only, plat).alias("platform"),
         F.when(parsed_only, lang).alias("language"),
-        F.when(parsed_only, parsed["identifier"]).alias("identifier"),
+        F.when(parsed_only, F.col("_app_identifier")).alias("identifier"),
         F.col("_how"),
     )
     if not keep_unresolved:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotmill.functions import json as js
 from slotmill.functions.money import cents
-from slotmill.functions.referrer import parse_referrer
+from slotmill.functions.referrer import with_referrer
 from slotmill.functions.text import split_dropping_trailing
 from slotmill.operators.enrich import IP_MAX, IP_MIN, attach_rates, geolocate
 from slotmill.sources.logs import distinct_lines
@@ -143,8 +143,8 @@ def rewrite_update_payloads(site: DataFrame, ip_ranges: DataFrame, keep_rejects:
     )
     upd = upd.withColumn("reject", reject).withColumn("_geo_ip", F.when(reject.isNull(), geo_int))
     upd = geolocate(upd, "_geo_ip", ip_ranges, "_country")
-    refs = F.when(has_ref, parse_referrer(js.text_of(ref_v)))
-    refs = F.coalesce(refs, F.create_map().cast("map<string,string>"))
+    upd = with_referrer(upd, F.when(has_ref, js.text_of(ref_v)), "_refs")
+    refs = F.col("_refs")
     as_text = F.transform_values(m, lambda k, v: js.json_text(v))
     base = F.map_filter(as_text, lambda k, v: (k != "ref") & ~F.map_contains_key(refs, k))
     base = F.when(F.col("_geo_ip").isNotNull(), F.map_filter(base, lambda k, v: k != "geoip")).otherwise(base)
@@ -172,7 +172,7 @@ def derive_visit_updates(events: DataFrame) -> DataFrame:
                      F.lit("identifier"), F.col("identifier")),
         lambda k, v: v.isNotNull(),
     )
-    refs = parse_referrer(F.col("ref"))
-    ups = F.filter(F.array(attrs, refs), lambda x: F.size(x) > 0)
+    visits = with_referrer(visits, F.col("ref"), "_refs")
+    ups = F.filter(F.array(attrs, F.col("_refs")), lambda x: F.size(x) > 0)
     cols = [c for c in events.columns if c not in ("levels", "value")]
     return visits.select(*cols, F.posexplode(ups).alias("pos", "props")).withColumn("pos", F.col("pos").cast("int"))

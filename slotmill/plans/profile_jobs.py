@@ -1 +1,97 @@
-"""Placeholder."""
+"""Jobs over stored profiles and the property writes of events."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slotmill import tables as T
+from slotmill.operators import enrich, profiles as ops, site
+from slotmill.operators.events import as_of_arrival
+from slotmill.sources.reference import registered_projects
+
+LINE_KEY = ["file_path", "line_pos"]
+
+
+def _update_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update payload keys of site lines with the project of their app."""
+    raw = T.load(spark, tables_dir, T.RAW_LINES)
+    ups = site.rewrite_update_payloads(site.site_fields(raw), T.load(spark, tables_dir, T.IP_RANGES))
+    ups = enrich.resolve_app_ids(ups, T.load(spark, tables_dir, T.APP_REGISTRY))
+    return ops.payload_writes(ups)
+
+
+def derive_property_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = ops.derive_property_updates(T.load(spark, tables_dir, T.EVENT_FACTS))
+    return out.select("project", "seq_uid", "ts_ms", "prop", "val")
+
+
+def keep_declared_properties_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept = ops.keep_declared_properties(_update_writes(spark, tables_dir), T.load(spark, tables_dir, T.PROPERTY_DEFS))
+    return kept.select(*LINE_KEY, "prop", "prop_type", "prop_func")
+
+
+def coerce_property_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept = ops.keep_declared_properties(_update_writes(spark, tables_dir), T.load(spark, tables_dir, T.PROPERTY_DEFS))
+    out = ops.coerce_property_values(kept, as_of_arrival())
+    return out.select(*LINE_KEY, "prop", "val_long", "val_str")
+
+
+def active_users_job(spark: SparkSession, tables_dir: str, on: str = "2024-01-14", days: int = 60,
+                     hours: int = 8) -> DataFrame:
+    return ops.active_users(T.load(spark, tables_dir, T.PROFILE_VALUES), on, days, hours)
+
+
+def freeze_attribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update-payload writes of the lines, keyed by user id, with referrer
+    writes of already active users removed."""
+    writes = _update_writes(spark, tables_dir)
+    ids = T.load(spark, tables_dir, T.USER_IDS)
+    writes = writes.join(ids, ["project", "uid"]).select(
+        "project", "seq_uid", "prop", F.col("val_json").alias("val"), "batch_date")
+    reg = registered_projects(T.load(spark, tables_dir, T.APP_REGISTRY))
+    out = ops.freeze_attribution(writes, T.load(spark, tables_dir, T.PROFILE_VALUES), reg)
+    return out.select("project", "seq_uid", "prop", "val")
+
+
+def throttle_property_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    writes = ops.derive_property_updates(T.load(spark, tables_dir, T.EVENT_FACTS))
+    reg = registered_projects(T.load(spark, tables_dir, T.APP_REGISTRY))
+    out = ops.throttle_property_updates(writes, reg)
+    return out.select("project", "seq_uid", "prop", "batch_date", "slot", "ts_ms", "val")
+
+
+def _declared_writes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    facts = T.load(spark, tables_dir, T.EVENT_FACTS)
+    writes = ops.derive_property_updates(facts)
+    kept = ops.keep_declared_properties(writes, T.load(spark, tables_dir, T.PROPERTY_DEFS))
+    kept = kept.withColumn("val_long", F.col("val").try_cast("long")).withColumn("val_str", F.lit(None).cast("string"))
+    return kept, writes
+
+
+def fold_user_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept, writes = _declared_writes(spark, tables_dir)
+    out = ops.fold_user_deltas(kept, touched=writes)
+    return out.select("project", "batch_date", "slot", "seq_uid", "prop", "val_long", "first_ts_ms")
+
+
+def late_user_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept, writes = _declared_writes(spark, tables_dir)
+    deltas = ops.fold_user_deltas(kept, touched=writes)
+    out = ops.late_user_deltas(deltas, T.load(spark, tables_dir, T.EVENT_FACTS))
+    return out.select("project", "batch_date", "slot", "seq_uid", "prop", "val_long")
+
+
+def demote_inactive_users_job(spark: SparkSession, tables_dir: str, cutoff: int = 20231215000000) -> DataFrame:
+    return ops.demote_inactive_users(T.load(spark, tables_dir, T.PROFILE_VALUES), cutoff)
+
+
+def promote_returning_users_job(spark: SparkSession, tables_dir: str, batch_date: str = "2024-01-14") -> DataFrame:
+    facts = T.load(spark, tables_dir, T.EVENT_FACTS)
+    seen = facts.where(F.col("batch_date") == F.lit(batch_date).cast("date")).select("project", "seq_uid")
+    reg = registered_projects(T.load(spark, tables_dir, T.APP_REGISTRY))
+    return ops.promote_returning_users(T.load(spark, tables_dir, T.PROFILE_VALUES), seen, reg)
+
+
+def new_users_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.new_users_per_day(T.load(spark, tables_dir, T.PROFILE_VALUES))
