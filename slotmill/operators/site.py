@@ -39,11 +39,11 @@ def site_fields(raw: DataFrame) -> DataFrame:
         .where(F.size("_f") == SITE_FIELDS)
         .select(
             *LINE_COLUMNS,
-            F.col("_f")[1].alias("uid"),
-            F.col("_f")[2].alias("ref"),
-            F.col("_f")[3].alias("name"),
-            F.col("_f")[4].alias("payload"),
-            F.col("_f")[5].alias("ts"),
+            F.get(F.col("_f"), 1).alias("uid"),
+            F.get(F.col("_f"), 2).alias("ref"),
+            F.get(F.col("_f"), 3).alias("name"),
+            F.get(F.col("_f"), 4).alias("payload"),
+            F.get(F.col("_f"), 5).alias("ts"),
         )
     )
 

@@ -70,8 +70,8 @@ def load_opening_balances(lines: DataFrame, user_ids: DataFrame) -> DataFrame:
     parsed = (
         lines.withColumn("_order", F.monotonically_increasing_id())
         .select("project", "_order", fields.alias("f"))
-        .where((F.size("f") == 2) & F.col("f")[1].rlike(AMOUNT_TEXT))
-        .select("project", "_order", F.col("f")[0].alias("uid"), F.col("f")[1].try_cast("long").alias("opening"))
+        .where((F.size("f") == 2) & F.get(F.col("f"), 1).rlike(AMOUNT_TEXT))
+        .select("project", "_order", F.get(F.col("f"), 0).alias("uid"), F.get(F.col("f"), 1).try_cast("long").alias("opening"))
         .where(F.col("opening").isNotNull())
     )
     keyed = parsed.join(user_ids.select("project", "uid", "seq_uid"), ["project", "uid"])
