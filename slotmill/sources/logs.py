@@ -133,4 +133,9 @@ def restore_archives(spark: SparkSession, src: str, dst: str | None = None) -> D
         )
         # partitionBy writes key=value folder names; the daily reader globs them.
         layout.write.mode("overwrite").partitionBy("appid", "yyyy", "MM", "dd", "folder").text(dst)
+        back = spark.read.text(dst)
+        day_text = F.concat_ws("-", F.col("yyyy").cast("string"), F.lpad(F.col("MM").cast("string"), 2, "0"),
+                               F.regexp_extract(F.col("dd").cast("string"), r"(\d+)$", 1))
+        return back.select(F.col("appid").cast("string"), F.to_date(day_text).alias("day"),
+                           F.col("folder").cast("string"), F.col("value").alias("line"))
     return out
