@@ -25,6 +25,7 @@ from slotmill.operators import ledger
 from slotmill.operators import profiles as prof
 from slotmill.operators import runs
 from slotmill.operators.enrich import resolve_app_ids
+from slotmill.session import materialize
 from slotmill.sources.logs import distinct_lines
 from slotmill.sources.reference import registered_projects
 
@@ -68,26 +69,27 @@ def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal",
     events = identity.scatter_anonymous_uids(events, seed)
     # Parsed events feed ids, the ledger, admission and profiles: store them
     # once in the shared checkpoint folder instead of re-parsing per consumer.
-    events = events.checkpoint()
+    events = materialize(events, "ingest-events")
 
     pairs = events.where(~F.col("anon")).select("project", "uid")
     assigned = identity.assign_user_ids(pairs, state.user_ids)
     events = events.join(assigned.select("project", "uid", F.col("seq_uid").alias("_id")), ["project", "uid"], "left")
     events = events.withColumn("seq_uid", F.coalesce(F.col("scattered_id"), F.col("_id"))).drop("_id")
-    events = events.where(F.col("seq_uid").isNotNull()).checkpoint()
+    events = materialize(events.where(F.col("seq_uid").isNotNull()), "ingest-keyed-events")
 
     # Ledger: balances move before admission, so rejected coin events still count.
     balances = ledger.stored_balances(state.profiles)
     coins = ledger.coin_events(events.select("project", "seq_uid", "batch_date", "slot", "ts_ms", "event", "value"))
-    folded = ledger.fold_wallets(coins, ledger.attach_balances(coins, balances)).checkpoint()
+    folded = materialize(ledger.fold_wallets(coins, ledger.attach_balances(coins, balances)), "ingest-ledger")
     cost_events = ledger.emit_cost_events(folded.where(F.col("kind") == "spend"), keep=BATCH)
     fact_cols = ["project", "seq_uid", "event", "value", "ts_ms", "batch_date", "slot"]
     stream = events.select(*fact_cols, "props", "arrived_at", "appid").unionByName(
         cost_events.select(*fact_cols).withColumn("props", F.lit(None).cast(ev.PROPS_TYPE))
         .withColumn("arrived_at", F.lit(None).cast("timestamp")).withColumn("appid", F.lit(None).cast("string")))
 
-    stream = stream.checkpoint()
-    admission = catalog_ops.admit_event_types(stream, state.catalog, max_total, max_children).checkpoint()
+    stream = materialize(stream, "ingest-stream")
+    admission = materialize(catalog_ops.admit_event_types(stream, state.catalog, max_total, max_children),
+                            "ingest-admission")
     routed = catalog_ops.route_by_run_type(stream, admission, run_type)
 
     facts = fact_ops.build_event_facts(routed["facts"].select(*fact_cols))
@@ -109,7 +111,7 @@ def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal",
     touched = routed["profiles"].where(
         F.col("event").startswith("visit.") | F.col("event").startswith("pay.gross.")
         | F.col("event").isin("pay.", "update.")).select("project", *BATCH, "seq_uid", "ts_ms")
-    deltas = prof.fold_user_deltas(typed, touched=touched).checkpoint()
+    deltas = materialize(prof.fold_user_deltas(typed, touched=touched), "ingest-deltas")
     late_deltas = prof.late_user_deltas(
         deltas, routed["profiles"].withColumn("event_date", local_date(F.col("ts_ms"))))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results: duplicate JSON keys keep the last value (as a
 # map-based JSON reader does), and all wall-clock rendering happens in UTC so
@@ -48,3 +48,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/slotmill/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read
+    it back: the lineage is cut (a lost executor re-reads files instead of
+    recomputing the plan), the plan is computed exactly once (a reliable RDD
+    checkpoint of an uncached plan computes it twice), and later readers get
+    column pruning and filter push-down on the stored copy."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
