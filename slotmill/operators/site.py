@@ -117,6 +117,24 @@ def expand_payments(site: DataFrame, fx: DataFrame) -> DataFrame:
         *cols, F.col("pos").cast("int"), F.col("_r.levels").alias("levels"), F.col("_r.value").alias("value"))
 
 
+def update_reject(m: Column) -> Column:
+    """Why a ``user.update`` payload (``m`` from ``json_object``) rejects its
+    line, or null: not an object, a non-string ``ref``, a JSON-null ``geoip``
+    or an integer ``geoip`` outside the IPv4 domain."""
+    ref_v = js.get(m, "ref")
+    geo_v = js.get(m, "geoip")
+    has_ref = js.has_key(m, "ref")
+    has_geo = js.has_key(m, "geoip")
+    geo_int = js.integer_value(geo_v)
+    return (
+        F.when(m.isNull(), F.lit("update payload is not a JSON object"))
+        .when(has_ref & ~js.is_string(ref_v), F.lit("update ref is not a string"))
+        .when(has_geo & js.is_json_null(geo_v), F.lit("update geoip is null"))
+        .when(has_geo & geo_int.isNotNull() & ~geo_int.between(IP_MIN, IP_MAX),
+              F.lit("update geoip outside the IPv4 domain"))
+    )
+
+
 def rewrite_update_payloads(site: DataFrame, ip_ranges: DataFrame, keep_rejects: bool = False) -> DataFrame:
     """``user.update`` payloads as ``map<string,string>`` of JSON value texts.
 
@@ -132,15 +150,8 @@ def rewrite_update_payloads(site: DataFrame, ip_ranges: DataFrame, keep_rejects:
     ref_v = js.get(m, "ref")
     geo_v = js.get(m, "geoip")
     has_ref = js.has_key(m, "ref")
-    has_geo = js.has_key(m, "geoip")
     geo_int = js.integer_value(geo_v)
-    reject = (
-        F.when(m.isNull(), F.lit("update payload is not a JSON object"))
-        .when(has_ref & ~js.is_string(ref_v), F.lit("update ref is not a string"))
-        .when(has_geo & js.is_json_null(geo_v), F.lit("update geoip is null"))
-        .when(has_geo & geo_int.isNotNull() & ~geo_int.between(IP_MIN, IP_MAX),
-              F.lit("update geoip outside the IPv4 domain"))
-    )
+    reject = update_reject(m)
     upd = upd.withColumn("reject", reject).withColumn("_geo_ip", F.when(reject.isNull(), geo_int))
     upd = geolocate(upd, "_geo_ip", ip_ranges, "_country")
     upd = with_referrer(upd, F.when(has_ref, js.text_of(ref_v)), "_refs")
