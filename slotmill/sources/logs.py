@@ -20,8 +20,14 @@ LINE_KEY = ["file_path", "line_pos"]
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """Redelivered chunks repeat whole rows; a (file_path, line_pos) counts once."""
-    return raw.dropDuplicates(LINE_KEY)
+    """Redelivered chunks repeat whole rows; a (file_path, line_pos) counts once.
+
+    Copies are equal in every column, so this is a plain ``distinct``: a hash
+    aggregate with a map-side partial step, where keeping the first row per
+    key would need a sort aggregate over the line text.  Applying it again to
+    deduplicated lines is removed by the optimizer.
+    """
+    return raw.distinct()
 
 
 def _line_positions(df: DataFrame) -> DataFrame:
