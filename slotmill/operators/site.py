@@ -30,9 +30,12 @@ NO_CHANNEL = "NA"
 LINE_COLUMNS = ["file_path", "line_pos", "appid", "batch_date", "slot", "arrived_at"]
 
 
-def site_fields(raw: DataFrame) -> DataFrame:
-    """Site rows with their five used fields; other field counts are dropped."""
-    site = distinct_lines(raw.where(F.col("log_type") == "site"))
+def site_fields(raw: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Site rows with their five used fields; other field counts are dropped.
+    ``deduplicated`` says the lines already hold no copies."""
+    site = raw.where(F.col("log_type") == "site")
+    if not deduplicated:
+        site = distinct_lines(site)
     f = split_dropping_trailing(F.col("line"), "\t")
     return (
         site.select(*LINE_COLUMNS, f.alias("_f"))

@@ -63,8 +63,10 @@ def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal",
     ``as_of_ms`` is the run's clock (normally the end of its last slot): it
     stamps catalog entries and decides which entries are stale.
     """
-    lines = distinct_lines(raw)
-    events = ev.parse_events(lines, state.fx_rates, state.ip_ranges, state.registry)
+    # Every parsing branch and the reject report read the deduplicated lines:
+    # store them once so the raw table is scanned and shuffled only once.
+    lines = materialize(distinct_lines(raw), "ingest-lines")
+    events = ev.parse_events(lines, state.fx_rates, state.ip_ranges, state.registry, deduplicated=True)
     events = resolve_app_ids(events, state.registry)
     events = identity.scatter_anonymous_uids(events, seed)
     # Parsed events feed ids, the ledger, admission and profiles: store them
@@ -122,7 +124,7 @@ def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal",
         catalog = state.catalog
     evictions = catalog_ops.evict_stale_event_types(state.catalog, admission, as_of_ms)
 
-    rejects = ev.reject_reasons(lines, state.ip_ranges)
+    rejects = ev.reject_reasons(lines, state.ip_ranges, deduplicated=True)
     audit = runs.audit_ingest(lines, stream.where(F.col("appid").isNotNull()), rejects, admission)
     wallets = ledger.final_balances(folded)
     out = {
