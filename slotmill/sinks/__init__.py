@@ -78,8 +78,13 @@ def write_user_deltas(deltas: DataFrame, path: str, fmt: str = "parquet",
 
 def write_routed(df: DataFrame, route: str, path: str, codec: str = "gzip", value: str = "line") -> DataFrame:
     """Write each row's ``value`` column as text under a folder named by the
-    ``route`` column, compressed with ``codec`` (gzip by default)."""
-    out = df.select(F.col(route).alias("route"), F.col(value).alias("value")).repartition("route")
+    ``route`` column, compressed with ``codec`` (gzip by default).
+
+    Rows are rebalanced by route: a small route is written by one task (one
+    file), while adaptive execution splits a hot route into several
+    advisory-sized files instead of sending it all to one writer.
+    """
+    out = df.select(F.col(route).alias("route"), F.col(value).alias("value")).hint("rebalance", "route")
     out.write.mode("overwrite").option("compression", codec).partitionBy("route").text(path)
     back = df.sparkSession.read.text(path)
     return back.select(F.col("route").cast("string"), F.col("value").alias(value))
