@@ -17,9 +17,11 @@ def write_event_facts(facts: DataFrame, path: str, fmt: str = "parquet") -> Data
 
     ``fmt='text'`` writes ``project, seq_uid, event, value, ts_ms`` as
     tab-separated lines in the same folders.  Rows are sorted within each
-    file by name and user so that readers can skip by statistics.
+    file by name and user so that readers can skip by statistics.  Rows are
+    rebalanced by folder: adaptive execution splits a hot project-day into
+    several files rather than one writer task.
     """
-    out = facts.select(*FACT_COLUMNS).repartition("project", "event_date").sortWithinPartitions(
+    out = facts.select(*FACT_COLUMNS).hint("rebalance", "project", "event_date").sortWithinPartitions(
         "project", "event_date", "event", "seq_uid")
     spark = facts.sparkSession
     if fmt == "parquet":
@@ -117,10 +119,12 @@ def publish_property_tables(profiles: DataFrame, target: str) -> DataFrame:
     """Replace the contents of each published (project, prop) partition.
 
     Uses dynamic partition overwrite, so partitions absent from this rebuild
-    are left alone while every rebuilt one loses its earlier contents.
+    are left alone while every rebuilt one loses its earlier contents.  A
+    property table holds one row per user, so rows are rebalanced by
+    partition and adaptive execution splits a large table over writers.
     """
     spark = profiles.sparkSession
-    rows = property_table_rows(profiles).repartition("project", "prop")
+    rows = property_table_rows(profiles).hint("rebalance", "project", "prop")
     prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
