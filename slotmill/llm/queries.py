@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmill.llm import byte_bpe, decontaminate, personal_data, quality, simhash
+from slotmill.llm import byte_bpe, decontaminate, language, personal_data, quality, simhash, warc
+from slotmill.session import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +55,19 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform(plain, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("document.doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those with a known one; the rest is held out."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return found.select("document.doc_id", "lang_pred", "score").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record, read back from archives written from all pages."""
+    pages = _table(spark, tables_dir, "pages")
+    kind = pages.schema["page_id"].dataType
+    records = warc.archive_and_read(spark, pages, scratch_path(spark, "pages"))
+    return records.select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
