@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmill.llm import byte_bpe, decontaminate, language, personal_data, quality, simhash, warc
+from slotmill.llm import byte_bpe, decontaminate, language, personal_data, quality, repeats, simhash, toxicity, warc
 from slotmill.session import scratch_path
 
 
@@ -71,3 +71,23 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     kind = pages.schema["page_id"].dataType
     records = warc.archive_and_read(spark, pages, scratch_path(spark, "pages"))
     return records.select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of 35 words that occur more than once in the corpus."""
+    found = repeats.remove_repeats(_table(spark, tables_dir, "documents"), repeats.WORDS)
+    return found.select("document.doc_id", F.col("n").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that occur more than once in the corpus."""
+    found = repeats.remove_repeats(_table(spark, tables_dir, "documents"), repeats.BYTES)
+    return found.select("document.doc_id", F.col("n").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probabilities of low quality and toxicity for every document, learned from the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    chain = toxicity.ToxicityChain(("low_quality", "toxic")).fit(docs.join(labels, "doc_id"))
+    return chain.score(docs).select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
