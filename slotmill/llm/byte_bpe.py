@@ -84,7 +84,7 @@ class ByteBpe:
     def encode(self, text: str) -> np.ndarray:
         """Ids as little-endian unsigned 32-bit integers."""
         pieces = self._split(text)
-        new = list({*pieces} - self._known.keys())
+        new = [p for p in {*pieces} if p not in self._known]
         if new:
             if len(self._known) + len(new) > REMEMBERED:
                 self._known.clear()
