@@ -143,8 +143,9 @@ def scan_event_range(facts: DataFrame, start_key: tuple, stop_key: tuple, n: int
     versions ``(ts_ms, value)`` by time descending, then value."""
     key = F.struct(F.col("project").alias("p"), F.col("event_date").alias("d"), F.col("event").alias("e"),
                    F.col("seq_uid").alias("u"))
-    coarse = facts.where(F.col("project").between(start_key[0], stop_key[0])
-                         & F.col("event_date").between(_lit_date(start_key[1]), _lit_date(stop_key[1])))
+    coarse = facts.where(F.col("project").between(start_key[0], stop_key[0]))
+    if start_key[0] == stop_key[0]:  # dates only bound the range within one project
+        coarse = coarse.where(F.col("event_date").between(_lit_date(start_key[1]), _lit_date(stop_key[1])))
     in_range = coarse.where((key >= _key_struct(*start_key)) & (key < _key_struct(*stop_key)))
     first_keys = in_range.select(*FACT_KEY).distinct().orderBy(*FACT_KEY).limit(n)
     rows = in_range.join(first_keys, FACT_KEY, "left_semi")

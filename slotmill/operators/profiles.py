@@ -198,7 +198,8 @@ def fold_user_deltas(writes: DataFrame, batch_keys: list[str] | None = None,
     ``writes`` carry ``val_long``/``val_str``, ``prop_func``, ``ts_ms`` and the
     arrival-order columns ``ts_ms, event, value``.  ``first_ts_ms`` is the
     smallest ``ts_ms`` of the user's visit, payment or update events in the
-    batch (``touched``, default the writes), even those that set nothing.
+    batch (``touched``, default the writes), even those that set nothing; it is
+    null for a user with writes but none of these events.
     """
     keys = batch_keys or ["batch_date", "slot"]
     order = F.struct("ts_ms", "event", "value", "val_long", "val_str")
@@ -206,7 +207,7 @@ def fold_user_deltas(writes: DataFrame, batch_keys: list[str] | None = None,
         F.first("prop_func").alias("prop_func"),
         F.min_by(F.struct("val_long", "val_str"), order).alias("_first"),
         F.max_by(F.struct("val_long", "val_str"), order).alias("_last"),
-        F.sum("val_long").alias("_sum"),
+        F.try_sum("val_long").alias("_sum"),
     )
     func = F.col("prop_func")
     val_long = (F.when(func == ONCE, F.col("_first.val_long")).when(func == INC, F.col("_sum"))
@@ -217,7 +218,7 @@ def fold_user_deltas(writes: DataFrame, batch_keys: list[str] | None = None,
                          val_str.cast("string").alias("val_str"))
     src = touched if touched is not None else writes
     first_ts = src.groupBy("project", *keys, "seq_uid").agg(F.min("ts_ms").alias("first_ts_ms"))
-    return out.join(first_ts, ["project", *keys, "seq_uid"])
+    return out.join(first_ts, ["project", *keys, "seq_uid"], "left")
 
 
 def late_user_deltas(deltas: DataFrame, facts: DataFrame, batch_keys: list[str] | None = None) -> DataFrame:

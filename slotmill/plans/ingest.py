@@ -56,12 +56,13 @@ def _event_writes(events: DataFrame) -> DataFrame:
 
 
 def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal", seed: int = 42,
-                  max_total: int = catalog_ops.MAX_TOTAL, max_children: int = catalog_ops.MAX_CHILDREN,
+                  max_total: int = catalog_ops.NO_CAP, max_children: int = catalog_ops.NO_CAP,
                   as_of_ms: int = 0, throttle: bool = True) -> dict[str, DataFrame]:
     """Run the ingest over raw lines; returns the named output DataFrames.
 
     ``as_of_ms`` is the run's clock (normally the end of its last slot): it
-    stamps catalog entries and decides which entries are stale.
+    stamps catalog entries and decides which entries are stale.  Every event
+    name is admitted unless ``max_total`` or ``max_children`` cap the catalog.
     """
     # Every parsing branch and the reject report read the deduplicated lines:
     # store them once so the raw table is scanned and shuffled only once.
@@ -73,7 +74,8 @@ def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal",
     # once in the shared checkpoint folder instead of re-parsing per consumer.
     events = materialize(events, "ingest-events")
 
-    pairs = events.where(~F.col("anon")).select("project", "uid")
+    # Updates of anonymous users keep their literal uid, so it needs an id too.
+    pairs = events.where(F.col("scattered_id").isNull()).select("project", "uid")
     assigned = identity.assign_user_ids(pairs, state.user_ids)
     events = events.join(assigned.select("project", "uid", F.col("seq_uid").alias("_id")), ["project", "uid"], "left")
     events = events.withColumn("seq_uid", F.coalesce(F.col("scattered_id"), F.col("_id"))).drop("_id")
@@ -113,6 +115,8 @@ def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal",
     touched = routed["profiles"].where(
         F.col("event").startswith("visit.") | F.col("event").startswith("pay.gross.")
         | F.col("event").isin("pay.", "update.")).select("project", *BATCH, "seq_uid", "ts_ms")
+    # A coin event implies an update of its user, who may have no other event in the batch.
+    touched = touched.unionByName(coin_writes.select(*touched.columns))
     deltas = materialize(prof.fold_user_deltas(typed, touched=touched), "ingest-deltas")
     late_deltas = prof.late_user_deltas(
         deltas, routed["profiles"].withColumn("event_date", local_date(F.col("ts_ms"))))
@@ -148,19 +152,25 @@ BATCH_KEYED = ["facts", "late_facts", "deltas", "late_deltas", "rejects", "audit
 SNAPSHOTS = ["catalog", "new_ids", "wallets"]
 
 
-def write_batch(outputs: dict[str, DataFrame], warehouse: str, snapshot_id: str) -> None:
+def write_batch(outputs: dict[str, DataFrame], warehouse: str, snapshot_id: str, load: str = "batch") -> None:
     """Write the outputs of a run so that repeating it changes nothing.
 
-    Batch-keyed outputs overwrite their ``(batch_date, slot)`` partitions
-    (dynamic partition overwrite); catalog, new ids and wallets are written as
-    a new snapshot folder per run.  The caller writes the run record last.
+    Batch-keyed outputs overwrite the partitions they have rows for (dynamic
+    partition overwrite).  A partition is one slot of one project (of one app
+    id for rejects and the audit) and one ``load``, so a run over some projects
+    leaves the others alone, and runs that each see a part of a slot's files
+    keep each other's rows if they use different loads.  Catalog, new ids and
+    wallets are written as a new snapshot folder per run.  The caller writes
+    the run record last.
     """
     spark = outputs["facts"].sparkSession
     prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         for name in BATCH_KEYED:
-            outputs[name].write.mode("overwrite").partitionBy(*BATCH).parquet(f"{warehouse}/{name}")
+            rows = outputs[name].withColumn("load", F.lit(load))
+            owner = "project" if "project" in rows.columns else "appid"
+            rows.write.mode("overwrite").partitionBy(*BATCH, owner, "load").parquet(f"{warehouse}/{name}")
     finally:
         if prior is None:
             spark.conf.unset("spark.sql.sources.partitionOverwriteMode")

@@ -4,7 +4,8 @@ Files must appear whole (the file source reads each file once).  Each
 micro-batch numbers its lines per file, runs ``process_batch`` and writes its
 outputs by batch key, then appends the run records; a restart from the
 checkpoint replays at most the unfinished micro-batch, whose outputs are
-overwritten by key, so the result does not change.
+overwritten by key, so the result does not change.  A slot whose files arrive
+in several micro-batches keeps the rows of each.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def _batch_writer(warehouse: str, state: Callable[[], StoredState], run_type: st
         raw = to_raw(batch)
         clock = raw.agg(F.max(F.unix_millis("arrived_at")).alias("m")).first()["m"] or 0
         outs = process_batch(raw, state(), run_type=run_type, as_of_ms=int(clock))
-        write_batch(outs, warehouse, f"batch-{batch_id}")
+        write_batch(outs, warehouse, f"batch-{batch_id}", load=f"stream-{batch_id}")
         records = raw.select("batch_date", "slot").distinct().select(
             F.lit("stream").alias("source"), "batch_date", "slot", F.lit(run_type).alias("run_type"),
             F.lit("finish").alias("status"), F.lit(None).cast("long").alias("elapsed_ms"),
