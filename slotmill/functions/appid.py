@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 APP_ID_FORM = r"^[a-zA-Z0-9][a-zA-Z0-9_.\-]*@[a-zA-Z0-9_.\-]+_[a-zA-Z0-9_.\-]+$"
 
-# Language and platform codes renamed after parsing an app id.
+# Language codes renamed after parsing an app id.
 LANGUAGE_ALIASES = {"zh": "cn", "jp": "ja", "us": "en", "vi": "vn"}
-PLATFORM_ALIASES = {"337": "elex337", "vz": "meinvz"}
 
 
 def well_formed(appid: Column) -> Column:
@@ -39,5 +38,8 @@ def with_parts(df: DataFrame, appid: Column, prefix: str = "_app") -> DataFrame:
 
 
 def alias(col: Column, table: dict[str, str]) -> Column:
+    """``col`` with the codes listed in ``table`` renamed."""
+    if not table:
+        return col
     lookup = F.create_map(*[F.lit(x) for kv in table.items() for x in kv])
     return F.coalesce(F.try_element_at(lookup, col), col)

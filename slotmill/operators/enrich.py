@@ -37,10 +37,10 @@ def resolve_app_ids(df: DataFrame, registry: DataFrame, appid_col: str = "appid"
     Rows whose app id resolves to nothing are dropped unless
     ``keep_unresolved``.  Language and platform aliases apply last.
     """
-    apps = F.broadcast(load_registry(registry).groupBy("app_id").agg(F.min("project").alias("_reg_project")))
+    apps = load_registry(registry).groupBy("app_id").agg(F.min("project").alias("_reg_project"))
     projects = registered_projects(registry).select("project")
-    by_parsed = F.broadcast(projects.select(F.col("project").alias("_pp"), F.lit(True).alias("_pp_known")))
-    by_name = F.broadcast(projects.select(F.col("project").alias("_np"), F.lit(True).alias("_np_known")))
+    by_parsed = projects.select(F.col("project").alias("_pp"), F.lit(True).alias("_pp_known"))
+    by_name = projects.select(F.col("project").alias("_np"), F.lit(True).alias("_np_known"))
 
     a = F.col(appid_col)
     out = appid_fn.with_parts(df, a).withColumn("_wf", appid_fn.well_formed(a))
@@ -63,7 +63,7 @@ def resolve_app_ids(df: DataFrame, registry: DataFrame, appid_col: str = "appid"
     )
     out = out.withColumn("_how", how)
     lang = appid_fn.alias(F.col("_app_language"), language_aliases or appid_fn.LANGUAGE_ALIASES)
-    plat = appid_fn.alias(F.col("_app_platform"), platform_aliases or appid_fn.PLATFORM_ALIASES)
+    plat = appid_fn.alias(F.col("_app_platform"), platform_aliases or {})
     parsed_only = F.col("_how") == "parsed"
     out = out.select(
         *[c for c in df.columns if c not in ("project", "platform", "language", "identifier")],
@@ -80,8 +80,8 @@ def resolve_app_ids(df: DataFrame, registry: DataFrame, appid_col: str = "appid"
 
 def with_project_flags(df: DataFrame, registry: DataFrame) -> DataFrame:
     """Attach the project's ``throttled`` and ``ref_exempt`` flags (False if unknown)."""
-    flags = F.broadcast(registered_projects(registry).select(
-        F.col("project").alias("_fp"), F.col("throttled").alias("_thr"), F.col("ref_exempt").alias("_exempt")))
+    flags = registered_projects(registry).select(
+        F.col("project").alias("_fp"), F.col("throttled").alias("_thr"), F.col("ref_exempt").alias("_exempt"))
     out = df.join(flags, df["project"] == flags["_fp"], "left").drop("_fp")
     return (out.withColumn("throttled", F.coalesce("_thr", F.lit(False)))
             .withColumn("ref_exempt", F.coalesce("_exempt", F.lit(False)))
@@ -90,7 +90,7 @@ def with_project_flags(df: DataFrame, registry: DataFrame) -> DataFrame:
 
 def attach_rates(df: DataFrame, fx: DataFrame, currency_col: Column) -> DataFrame:
     """Add ``_rate`` (units per USD) by case-insensitive currency code."""
-    rates = F.broadcast(fx.select(F.lower("currency").alias("_cur"), F.col("rate").alias("_rate"))
+    rates = (fx.select(F.lower("currency").alias("_cur"), F.col("rate").alias("_rate"))
                         .dropDuplicates(["_cur"]))
     return df.join(rates, F.lower(currency_col) == rates["_cur"], "left").drop("_cur")
 
@@ -115,7 +115,7 @@ def range_buckets(ip_ranges: DataFrame) -> DataFrame:
 
 def geolocate(df: DataFrame, ip_col: str, ip_ranges: DataFrame, out_col: str = "country") -> DataFrame:
     """Add the country of an integer IP column; gaps and out-of-domain give null."""
-    buckets = F.broadcast(range_buckets(ip_ranges))
+    buckets = range_buckets(ip_ranges)
     ip = F.col(ip_col)
     in_domain = ip.between(IP_MIN, IP_MAX)
     left = df.withColumn("_bucket_l", F.when(in_domain, F.shiftright(ip, IP_BUCKET_BITS)))
@@ -154,6 +154,6 @@ def discover_apps(raw: DataFrame, registry: DataFrame) -> DataFrame:
     whether the lower-cased id is listed by a non-ignored project."""
     apps = raw.select("appid").distinct()
     resolved = resolve_app_ids(apps, registry, keep_unresolved=True)
-    listed = F.broadcast(load_registry(registry).select(F.col("app_id").alias("_listed")).distinct())
+    listed = load_registry(registry).select(F.col("app_id").alias("_listed")).distinct()
     out = resolved.join(listed, F.lower(resolved["appid"]) == listed["_listed"], "left")
     return out.select("appid", "project", F.col("_listed").isNotNull().alias("registered"))

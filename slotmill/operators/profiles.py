@@ -65,7 +65,7 @@ def derive_property_updates(facts: DataFrame) -> DataFrame:
 def keep_declared_properties(writes: DataFrame, defs: DataFrame) -> DataFrame:
     """Attach ``prop_type`` and ``prop_func`` by exact (project, prop); drop
     undeclared keys.  The definitions are a small fixed table (broadcast)."""
-    d = F.broadcast(defs.select("project", "prop", "prop_type", "prop_func").dropDuplicates(["project", "prop"]))
+    d = defs.select("project", "prop", "prop_type", "prop_func").dropDuplicates(["project", "prop"])
     return writes.join(d, ["project", "prop"])
 
 
@@ -138,7 +138,7 @@ def freeze_attribution(writes: DataFrame, profiles: DataFrame, registry_flags: D
     is_ref = F.col("prop").isin(*REFERRER_PROPS)
     refs = writes.where(is_ref)
     others = writes.where(~is_ref)
-    flags = F.broadcast(registry_flags.select(F.col("project").alias("_fp"), F.col("ref_exempt").alias("_exempt")))
+    flags = registry_flags.select(F.col("project").alias("_fp"), F.col("ref_exempt").alias("_exempt"))
     refs = refs.join(flags, refs["project"] == flags["_fp"], "left").drop("_fp")
     refs = refs.join(ll, ["project", "seq_uid"], "left")
     lo, hi = _active_window(F.col("batch_date"), days, hours)
@@ -170,13 +170,13 @@ def throttle_property_updates(writes: DataFrame, registry_flags: DataFrame,
     The first write is found with ``min_by`` in a grouped aggregation, which
     combines map-side, so a very active user does not make one task hot.
     """
-    flags = F.broadcast(registry_flags.select(F.col("project").alias("_fp"), F.col("throttled").alias("_thr")))
+    flags = registry_flags.select(F.col("project").alias("_fp"), F.col("throttled").alias("_thr"))
     w = writes.join(flags, writes["project"] == flags["_fp"], "left").drop("_fp")
     epoch = F.when(F.coalesce(F.col("_thr"), F.lit(False)), throttle_epoch(F.col("prop"), F.col("batch_date"),
                                                                           F.col("slot")))
     w = w.withColumn("_epoch", epoch).drop("_thr")
     if exempt_props is not None:
-        ex = F.broadcast(exempt_props.select("project", "prop", F.lit(True).alias("_ex")))
+        ex = exempt_props.select("project", "prop", F.lit(True).alias("_ex"))
         w = w.join(ex, ["project", "prop"], "left").withColumn(
             "_epoch", F.when(F.col("_ex").isNull(), F.col("_epoch"))).drop("_ex")
     free = w.where(F.col("_epoch").isNull()).drop("_epoch")
@@ -246,7 +246,7 @@ def merge_profiles(profiles: DataFrame, deltas: DataFrame, defs: DataFrame) -> D
         F.max(F.when(F.col("_side") == 0, F.lit(True))).alias("_has_old"),
         F.max(F.when(F.col("_side") == 1, F.lit(True))).alias("_has_new"),
     )
-    d = F.broadcast(defs.select("project", "prop", "prop_func").dropDuplicates(["project", "prop"]))
+    d = defs.select("project", "prop", "prop_func").dropDuplicates(["project", "prop"])
     g = g.join(d, ["project", "prop"], "left")
     has_old = F.coalesce(F.col("_has_old"), F.lit(False)) & (
         F.col("_old.val_long").isNotNull() | F.col("_old.val_str").isNotNull())
@@ -300,7 +300,7 @@ def promote_returning_users(profiles: DataFrame, seen: DataFrame, registry_flags
     )
     cand = per_user.where(~F.col("_hot_reg") & F.col("_cold")).join(
         seen.select("project", "seq_uid").distinct(), ["project", "seq_uid"], "left_semi")
-    flags = F.broadcast(registry_flags.select("project", "ref_exempt"))
+    flags = registry_flags.select("project", "ref_exempt")
     cand = cand.join(flags, "project", "left").where(~F.coalesce(F.col("ref_exempt"), F.lit(False)))
     out = p.join(cand.select("project", "seq_uid", F.lit(True).alias("_promote")), ["project", "seq_uid"], "left")
     tier = F.when(F.col("_promote"), F.lit("hot")).otherwise(F.col("tier"))

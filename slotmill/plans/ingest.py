@@ -45,7 +45,7 @@ class StoredState:
     profiles: DataFrame
 
 
-def _event_writes(events: DataFrame) -> DataFrame:
+def event_writes(events: DataFrame) -> DataFrame:
     """Profile writes of visit and payment events plus update payload keys,
     with the JSON text of each value and the arrival-order columns."""
     base = ["project", "batch_date", "slot", "seq_uid", "ts_ms", "event", "value", "arrived_at"]
@@ -100,7 +100,7 @@ def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal",
     facts = facts.select("project", "event_date", "event", "seq_uid", "sampling_uid", "ts_ms", "value", *BATCH)
     late_facts = fact_ops.late_events(facts)
 
-    writes = _event_writes(routed["profiles"])
+    writes = event_writes(routed["profiles"])
     coin_writes = ledger.balance_updates(folded).select(
         "project", "batch_date", "slot", "seq_uid", "ts_ms", "event", F.lit(0).cast("long").alias("value"),
         F.lit(None).cast("timestamp").alias("arrived_at"), "prop", F.col("val_long").cast("string").alias("val_json"))

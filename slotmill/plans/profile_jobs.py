@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotmill import tables as T
-from slotmill.operators import enrich, profiles as ops, site
-from slotmill.operators.events import as_of_arrival
+from slotmill.functions.text import cut_uid
+from slotmill.operators import enrich, identity, profiles as ops, site
+from slotmill.operators.events import as_of_arrival, parse_events
+from slotmill.plans.ingest import event_writes
+from slotmill.session import materialize
 from slotmill.sources.reference import registered_projects
 
 LINE_KEY = ["file_path", "line_pos"]
@@ -42,15 +45,25 @@ def active_users_job(spark: SparkSession, tables_dir: str, on: str = "2024-01-14
     return ops.active_users(T.load(spark, tables_dir, T.PROFILE_VALUES), on, days, hours)
 
 
-def freeze_attribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Update-payload writes of the lines, keyed by user id, with referrer
-    writes of already active users removed."""
-    writes = _update_writes(spark, tables_dir)
-    ids = T.load(spark, tables_dir, T.USER_IDS)
-    writes = writes.join(ids, ["project", "uid"]).select(
-        "project", "seq_uid", "prop", F.col("val_json").alias("val"), "batch_date")
-    reg = registered_projects(T.load(spark, tables_dir, T.APP_REGISTRY))
-    out = ops.freeze_attribution(writes, T.load(spark, tables_dir, T.PROFILE_VALUES), reg)
+def freeze_attribution_job(spark: SparkSession, tables_dir: str, on: str = "2024-01-14") -> DataFrame:
+    """Declared property writes of all events of the lines, keyed by user id, with
+    referrer writes of users active on the given day removed.
+
+    Users are matched by the first 60 characters of their uid; unknown ones get new ids.
+    """
+    registry = T.load(spark, tables_dir, T.APP_REGISTRY)
+    events = parse_events(T.load(spark, tables_dir, T.RAW_LINES), T.load(spark, tables_dir, T.FX_RATES),
+                          T.load(spark, tables_dir, T.IP_RANGES), registry)
+    events = materialize(enrich.resolve_app_ids(events, registry).withColumn("uid", cut_uid(F.col("uid"))), "user-events")
+    ids = T.load(spark, tables_dir, T.USER_IDS).groupBy("project", cut_uid(F.col("uid")).alias("uid")).agg(
+        F.min("seq_uid").alias("seq_uid"))
+    assigned = identity.assign_user_ids(events.select("project", "uid"), ids).drop("is_new")
+    writes = event_writes(events.join(assigned, ["project", "uid"], "left"))
+    declared = ops.keep_declared_properties(writes, T.load(spark, tables_dir, T.PROPERTY_DEFS))
+    typed = ops.coerce_property_values(declared, F.coalesce(as_of_arrival(), F.col("ts_ms")))
+    typed = typed.withColumn("val", F.coalesce(F.col("val_long").cast("string"), "val_str"))
+    out = ops.freeze_attribution(typed.withColumn("batch_date", F.lit(on).cast("date")),
+                                 T.load(spark, tables_dir, T.PROFILE_VALUES), registered_projects(registry))
     return out.select("project", "seq_uid", "prop", "val")
 
 
