@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from slotmill.llm.windows import WHITE_SPACE, RunHasher, Texts, WordHasher, covered, mix, texts, window_minima
 from slotmill.session import materialize
@@ -120,9 +121,10 @@ def _repeated_spans(stored: DataFrame, unit: Unit) -> DataFrame:
     open_grams = distinct.groupBy("gram").agg(F.count("*").alias("contents"), F.min("n").alias("least")).where("contents > 1 and least = 1")
     unsettled = distinct.join(open_grams.select("gram"), "gram", "left_semi").select("one.*", (F.col("n") > 1).alias("known"))
     lists = unsettled.groupBy("row").agg(F.collect_list(F.struct("start", "count", "known")).alias("stretches"))
-    windows = materialize(_hash_windows(stored.select("row", "text").join(lists, "row"), unit), "windows")
-    often = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    single = windows.where("not known").join(often, "window", "left_semi").select("row", "start", F.lit(1).alias("count"))
+    windows = _hash_windows(stored.select("row", "text").join(lists, "row"), unit)
+    # Counted beside the rows, so that each window is shuffled once and never stored.
+    counted = windows.withColumn("n", F.count("*").over(Window.partitionBy("window")))
+    single = counted.where("n > 1 and not known").select("row", "start", F.lit(1).alias("count"))
     return whole.unionByName(single)
 
 
