@@ -22,7 +22,7 @@ FOLDS = 3
 #: About so many labelled texts are learned from at most, drawn by the hash of the text.
 MAX_LABELLED = 20_000
 #: Words have no weight if they go with a category by fewer standard deviations than this.
-LEAST_LINK = 3.0
+LEAST_LINK = 1.0
 STEPS = 200
 RIDGE = 1e-5
 
