@@ -37,11 +37,12 @@ _LOOK_ALIKE = re.compile(f"[{re.escape(''.join(map(chr, LOOK_ALIKES)))}]")
 
 _GAP, _OPEN, _CLOSE = r"[ \t]{1,3}", r"[ \t]{0,3}[\[({<][ \t]{0,3}", r"[ \t]{0,3}[\])}>][ \t]{0,3}"
 _DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}|(?<=\w){_GAP}dot{_GAP}(?=\w))"
+# Each half starts with a look at one character, as every text is searched in full.
 _DISGUISE = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<=\w){_GAP}at{_GAP}(?=[\w-]{{1,63}}{_DOT}))|(?P<dot>{_DOT})"
-    rf"|(?P<plus>\bplus{_GAP}(?=[0-9]|{_DIGIT}\b))|\b(?P<digit>{_DIGIT})\b", re.IGNORECASE)
-#: Only texts with one of these are normalised: a bracketed sign, the word "dot", or three spelled digits in a row.
-_HINT = re.compile(rf"[\[({{<][ \t]{{0,3}}(?:at|dot|@|\.)[ \t]{{0,3}}[\])}}>]|\bdot\b|\b{_DIGIT}\b(?:[ \t-]{{1,3}}{_DIGIT}\b){{2}}", re.IGNORECASE)
+    rf"(?=[ \t\[({{<])(?:(?P<at>{_OPEN}(?:at|@){_CLOSE}|(?<=\w){_GAP}at{_GAP}(?=[\w-]{{1,63}}{_DOT}))|(?P<dot>{_DOT}))"
+    rf"|\b(?=[pzotfsen])(?:(?P<plus>plus{_GAP}(?=[0-9]|{_DIGIT}\b))|(?:{'|'.join(f'(?P<{name}>{name})' for name in _DIGITS)})\b)", re.IGNORECASE)
+#: What the groups of the pattern stand for.
+_MEANT = {"at": "@", "dot": ".", "plus": "+"} | {name: str(i) for i, name in enumerate(_DIGITS)}
 
 Span = tuple[int, int, int]
 
@@ -83,11 +84,11 @@ class Normalised:
     """A text without disguises, and the way back from its characters to those of the source."""
 
     def __init__(self, source: str):
-        plain = source.translate(LOOK_ALIKES)
+        plain = source.translate(LOOK_ALIKES) if _LOOK_ALIKE.search(source) else source
         self._pieces: list[tuple[int, int, int, bool]] = []  # start here, start and end in the source, replaced
         parts, at, length = [], 0, 0
         for m in _DISGUISE.finditer(plain):
-            new = {"at": "@", "dot": ".", "plus": "+"}.get(m.lastgroup) or str(_DIGITS.index(m["digit"].lower()))
+            new = _MEANT[m.lastgroup]
             for text, start, end, replaced in ((plain[at:m.start()], at, m.start(), False), (new, m.start(), m.end(), True)):
                 if text:
                     self._pieces.append((length, start, end, replaced))
@@ -105,10 +106,10 @@ class Normalised:
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only the normalised text shows and that touch none of the plain ones."""
-    if not (_HINT.search(text) or (not text.isascii() and _LOOK_ALIKE.search(text))):
+    normalised = Normalised(text)
+    if normalised.text == text:
         return []
-    normalised, taken, found = Normalised(text), sorted((a, b) for a, _, b in plain), []
-    ends = []
+    taken, ends, found = sorted((a, b) for a, _, b in plain), [], []
     for _, b in taken:
         ends.append(max(b, ends[-1] if ends else 0))
     for a, kind, b in plain_spans(normalised.text):

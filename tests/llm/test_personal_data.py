@@ -42,6 +42,13 @@ def test_disguises_map_back_to_the_source():
         assert pd.disguised_spans(text, pd.plain_spans(text)) == []
 
 
+def test_one_disguise_is_enough():
+    # Invented numbers and addresses.
+    for hidden in ("plus 1 555 010 9999", "+1 555 zero 10 9999", "+1 555 0 One 0 9999", "+1 555 ſix 10 9999", "10.0.zero.1", "4111 1111 1111 111 one"):
+        text = f"so {hidden}, ok"
+        assert hidden in [text[a:b] for a, _, b in pd.disguised_spans(text, pd.plain_spans(text))], text
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, None, "a"), (1, None, "a"), (2, "to a@b.cd, b@c.de", None), (None, "", "x"), (3, "1" * 100_000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
