@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -105,17 +106,19 @@ class Normalised:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only the normalised text shows and that touch none of the plain ones."""
+    """Identifiers of the normalised text that reach beyond every plain one.
+
+    One that a plain span covers only in part is listed as a whole, beside that span.
+    ``plain`` is in order of its starts.
+    """
     normalised = Normalised(text)
     if normalised.text == text:
         return []
-    taken, ends, found = sorted((a, b) for a, _, b in plain), [], []
-    for _, b in taken:
-        ends.append(max(b, ends[-1] if ends else 0))
+    starts, ends, found = [a for a, _, _ in plain], list(accumulate((b for _, _, b in plain), max)), []
     for a, kind, b in plain_spans(normalised.text):
         start, end = normalised.source_span(a, b)
-        before = bisect_right(taken, end - 1, key=lambda s: s[0])
-        if text[start:end] != normalised.text[a:b] and not (before and ends[before - 1] > start):
+        before = bisect_right(starts, start)
+        if not before or ends[before - 1] < end:
             found.append((start, kind, end))
     return found
 

@@ -49,6 +49,18 @@ def test_one_disguise_is_enough():
         assert hidden in [text[a:b] for a, _, b in pd.disguised_spans(text, pd.plain_spans(text))], text
 
 
+def test_partly_plain_identifiers_are_found_whole():
+    # Invented addresses and numbers; the first has a Cyrillic o.
+    for hidden, kind in (("jоhn@example.com", "EMAIL"), ("john dot smith@example.com", "EMAIL"), ("jo@example.com dot au", "EMAIL"), ("+1 555 010 999 nine", "PHONE")):
+        text = f"so {hidden}, ok"
+        plain = pd.plain_spans(text)
+        more = pd.disguised_spans(text, plain)
+        assert plain and [text[a:b] for a, _, b in more] == [hidden]
+        assert pd.mask(text, plain + more) == f"so [{kind}], ok"
+    inside = "one.two.three.four@example.com"
+    assert pd.disguised_spans(inside, pd.plain_spans(inside)) == []
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = [(1, None, "a"), (1, None, "a"), (2, "to a@b.cd, b@c.de", None), (None, "", "x"), (3, "1" * 100_000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
