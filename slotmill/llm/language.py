@@ -14,67 +14,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotmill.session import materialize
+
 #: Lengths of character n-grams, longest first; a space marks each end of a word.
 GRAMS = (4, 3, 2, 1)
 
-#: Each model table (known words, and n-grams of each length) keeps this many of the most frequent entries.
+#: Each language brings this many of its most frequent entries into each model table (known words, and n-grams of each length).
 TABLE_SIZE = 50_000
 
 #: A step to the next shorter n-gram weighs its evidence by this factor.
 BACKOFF = 0.4
 
-#: Unseen words whose scores a task remembers.
-REMEMBERED = 200_000
-
 UNDETERMINED = "und"
 _LETTERS = regex.compile(r"\p{L}+").findall
 
 
 @dataclass
 class LanguageModel:
-    """Per entry one log frequency for each language, less the entry's mean over the languages."""
+    """``scores`` has one log frequency for each language, less their mean; ``words`` and ``grams`` name its rows."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-
-
-def _tables(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[str, np.ndarray]:
-    logs = {key: np.log((n + 0.5) / (totals + 1)) for key, n in counts.items()}
-    return {key: x - x.mean() for key, x in logs.items()}
+    words: dict[str, int]
+    grams: dict[str, int]
+    scores: np.ndarray
+
+
+def _sum_by_entry(counted: DataFrame) -> DataFrame:
+    """One row per entry, with its count in each language that has it."""
+    by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")
+    return counted.groupBy("entry", "lang").agg(F.sum("n").alias("n")).groupBy("entry").agg(by_lang)
+
+
+def _table(counts: DataFrame, languages: list[str], table_size: int) -> tuple[list[str], np.ndarray]:
+    """The entries that are among about ``table_size`` most frequent ones of any language, and their scores."""
+    # Of equally frequent entries at the border, as large a share is taken as there is room for, by hash.
+    room, least = dict.fromkeys(languages, table_size), dict.fromkeys(languages, 0.0)
+    for lang, n, same in counts.select(F.explode("by_lang").alias("lang", "n")).groupBy("lang", "n").count().orderBy(F.desc("n")).collect():
+        if 0 < room[lang] < same:
+            least[lang] = n - room[lang] / same
+        room[lang] -= same
+        if room[lang] == 0:
+            least[lang] = float(n - 1)
+    borders = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])
+    place = F.crc32(F.col("entry").cast("binary")) / 2.0**32
+    kept = counts.where(F.exists(F.map_entries("by_lang"), lambda e: e["value"] - place > borders[e["key"]]))
+    found = kept.select("entry", *[F.coalesce(F.try_element_at("by_lang", F.lit(x)), F.lit(0)).alias(f"n{i}") for i, x in enumerate(languages)]).toArrow()
+    seen = np.column_stack([found[f"n{i}"].to_numpy() for i in range(len(languages))]) + 0.5
+    logs = np.log(seen / np.maximum(seen.sum(axis=0), 1))
+    return found["entry"].to_pylist(), (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", table_size: int = TABLE_SIZE) -> LanguageModel:
-    """Count the words of all documents that have a text and a language.
+    """Count the words of all documents that have a text and a language, and the n-grams of all these words.
 
-    Counting runs on the executors; only the ``table_size`` most frequent words and
-    the n-grams of them reach the model, which bounds its size whatever the corpus.
+    Counting runs on the executors. Every language brings its own most frequent
+    entries into the model, so a common language can't push out a rare one.
     """
     rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_batches(found: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for name, counts in found.items():
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(counts), pa.string()), pa.array(list(counts), pa.string()),
+                                              pa.array(list(counts.values()), pa.int64())], names=["lang", "entry", "n"])
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[str, Counter] = {}
             for name, value in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
                 found.setdefault(name, Counter()).update(_LETTERS(value.as_py().lower()))
-            for name, words in found.items():
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(words), pa.string()), pa.array(list(words), pa.string()),
-                                                  pa.array(list(words.values()), pa.int64())], names=["lang", "word", "n"])
-
-    counted = rows.mapInArrow(count, "lang string, word string, n long").groupBy("word", "lang").agg(F.sum("n").alias("n"))
-    by_word = counted.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.sum("n").alias("n"))
-    top = by_word.orderBy(F.desc("n"), "word").limit(table_size).collect()
-    languages = sorted({name for row in top for name in row.by_lang})
-    words = {row.word: np.array([row.by_lang.get(name, 0) for name in languages], float) for row in top}
-    grams: dict[str, np.ndarray] = {}
-    for word, n in words.items():
-        for gram in _grams(word, GRAMS):
-            grams[gram] = grams.get(gram, 0) + n
-    tables: dict[str, np.ndarray] = {}
-    for size in GRAMS:
-        kept = sorted(((g, n) for g, n in grams.items() if len(g) == size), key=lambda x: (-x[1].sum(), x[0]))[:table_size]
-        tables |= _tables(dict(kept), sum((n for _, n in kept), np.zeros(len(languages))))
-    return LanguageModel(languages, _tables(words, sum(words.values(), np.zeros(len(languages)))), tables)
+            yield from as_batches(found)
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[str, Counter] = {}
+            for word, by_lang in zip(batch.column("entry").to_pylist(), batch.column("by_lang").to_pylist(), strict=True):
+                for name, n in by_lang:
+                    counts = found.setdefault(name, Counter())
+                    for gram in _grams(word, GRAMS):
+                        counts[gram] += n
+            yield from as_batches(found)
+
+    schema = "lang string, entry string, n long"
+    words = materialize(_sum_by_entry(rows.mapInArrow(count_words, schema)), "language_words")
+    languages = sorted(row[0] for row in words.select(F.explode(F.map_keys("by_lang"))).distinct().collect())
+    if not languages:
+        return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))
+    grams = materialize(_sum_by_entry(words.mapInArrow(count_grams, schema)), "language_grams")
+    known, *tables = [_table(x, languages, table_size) for x in (words, *(grams.where(F.char_length("entry") == size) for size in GRAMS))]
+    rows_of = {gram: i for i, gram in enumerate((g for entries, _ in tables for g in entries), len(known[0]))}
+    return LanguageModel(languages, {word: i for i, word in enumerate(known[0])}, rows_of, np.concatenate([x for _, x in (known, *tables)]))
 
 
 def _grams(word: str, sizes: tuple[int, ...]) -> Iterator[str]:
@@ -84,37 +112,28 @@ def _grams(word: str, sizes: tuple[int, ...]) -> Iterator[str]:
             yield marked[i:i + size]
 
 
-class LanguageScorer:
-    """Scores texts; a word's scores are looked up, or built once from its n-grams."""
-
-    def __init__(self, model: LanguageModel):
-        self._model, self._unseen = model, {}
-
-    def _word(self, word: str) -> np.ndarray:
-        known = self._model.words.get(word)
-        if known is None:
-            known = self._unseen.get(word)
-        if known is None:
-            known, weight = np.zeros(len(self._model.languages)), 1.0
-            for size in GRAMS:
-                weight *= BACKOFF
-                found = [x for g in _grams(word[:100], (size,)) if (x := self._model.grams.get(g)) is not None]
-                if found:
-                    known = weight * np.mean(found, axis=0)
-                    break
-            if len(self._unseen) >= REMEMBERED:
-                self._unseen.clear()
-            self._unseen[word] = known
-        return known
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most likely language and its share among all (``und`` and 0 without a letter)."""
-        words = Counter(_LETTERS((text or "").lower()))
-        if not words or not self._model.languages:
-            return UNDETERMINED, 0.0
-        scores = np.array(list(words.values()), float) @ np.array([self._word(w) for w in words])
-        best = int(scores.argmax())
-        return self._model.languages[best], 1 / math.fsum(np.exp(np.maximum(scores - scores[best], -700)))
+def predict_language(model: LanguageModel, text: str | None) -> tuple[str, float]:
+    """The most likely language and its share among all (``und`` and 0 without a letter)."""
+    words = Counter(_LETTERS((text or "").lower()))
+    if not words or not model.languages:
+        return UNDETERMINED, 0.0
+    rows, weights = [], []
+    for word, n in words.items():
+        if (row := model.words.get(word)) is not None:
+            rows.append(row)
+            weights.append(n)
+            continue
+        weight = float(n)
+        for size in GRAMS:
+            weight *= BACKOFF
+            found = [row for g in _grams(word, (size,)) if (row := model.grams.get(g)) is not None]
+            if found:
+                rows += found
+                weights += [weight / len(found)] * len(found)
+                break
+    scores = np.array(weights, float) @ model.scores[np.array(rows, int)]
+    best = int(scores.argmax())
+    return model.languages[best], 1 / math.fsum(np.exp(np.maximum(scores - scores[best], -700)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -124,9 +143,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, .
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = LanguageScorer(shared.value)
+        known = shared.value
         for batch in batches:
-            found = [scorer.predict(t.as_py()) for t in batch.column("text")]
+            found = [predict_language(known, t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array([x for x, _ in found], pa.string()),
                                               pa.array([x for _, x in found], pa.float64())], names=schema.names)
 

@@ -20,3 +20,15 @@ def test_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
     none = docs.limit(0)
     assert language.identify_languages(docs, language.fit_languages(none)).where("lang_pred != 'und'").count() == 0
+
+
+def test_a_rare_language_beside_a_common_one(spark):
+    # Invented words: 400 of a common language, each more frequent than any of the rare one.
+    common = [f"{a}{b}{c}" for a in "bdfgklmn" for b in "aeiou" for c in "prstvwxzhj"]
+    rows = [(i, " ".join(common), "en") for i in range(5)] + [(5, "qyqyq yqqy qqyy", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(docs, table_size=50)
+    asked = spark.createDataFrame([(1, "qyqyq yqqy"), (2, "yqyqy"), (3, " ".join(common[::7]))], "doc_id long, text string")
+    found = language.identify_languages(asked, model).select("document.doc_id", "lang_pred").collect()
+    assert dict(map(tuple, found)) == {1: "rare", 2: "rare", 3: "en"}
+    assert len(model.words) <= 2 * 50 + 20
