@@ -1,5 +1,6 @@
 """Languages of held-out documents, and of texts without words."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from slotmill.llm import language, queries
@@ -32,3 +33,8 @@ def test_a_rare_language_beside_a_common_one(spark):
     found = language.identify_languages(asked, model).select("document.doc_id", "lang_pred").collect()
     assert dict(map(tuple, found)) == {1: "rare", 2: "rare", 3: "en"}
     assert len(model.words) <= 2 * 50 + 20
+
+
+def test_a_long_word_counts_in_full():
+    model = language.LanguageModel(["a", "b"], {}, {"xxxx": 0, "yyyy": 1}, np.array([[1, -1], [-1, 1]], np.float32))
+    assert language.predict_language(model, "x" * 100 + "y" * 1000)[0] == "b"
