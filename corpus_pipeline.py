@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from slotmill.llm import byte_bpe, decontaminate, personal_data, quality, simhash
 from slotmill.session import materialize
 
+#: Benchmark items of fewer words may be everyday phrases and cost no document its place.
+SHORTEST_ITEM = 5
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass all quality rules."""
@@ -26,14 +29,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a benchmark passage of at least a whole window of words.
-
-    Shorter items may be everyday phrases, so they alone don't cost a document its place.
-    """
+    """Documents without a passage of a benchmark item; one of 5 to 9 words counts where it stands in full."""
     rows = docs.select(F.struct("*").alias("document"), "doc_id", "text")
-    found = decontaminate.find_contamination(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), keep=("document",))
-    leaked = F.exists("spans", lambda s: s["end"] - s["start"] >= decontaminate.WINDOW)
-    return found.where(~leaked).select(*[F.col("document")[c].alias(c) for c in docs.columns])
+    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(n_words >= SHORTEST_ITEM)
+    found = decontaminate.find_contamination(rows, items, keep=("document",))
+    return found.where(F.size("spans") == 0).select(*[F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
