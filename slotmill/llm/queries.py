@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmill.llm import byte_bpe, decontaminate, language, personal_data, quality, repeats, simhash, toxicity, warc
+from slotmill.llm import (
+    byte_bpe, codebooks, decontaminate, language, main_text, periodic_runs, personal_data, quality, repeats, simhash, toxicity, warc,
+)
 from slotmill.session import scratch_path
 
 
@@ -91,3 +94,32 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     chain = toxicity.ToxicityChain(("low_quality", "toxic")).fit(docs.join(labels, "doc_id"))
     return chain.score(docs).select("document.doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text.extract_main_text(_table(spark, tables_dir, "pages"), keep=("page_id", "url"))
+    return found.select("page.page_id", "page.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def periodic_runs_of(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document in digest form, and the one that repeats most often."""
+    found = periodic_runs.collapse_runs(docs)
+    none = F.lit(None).cast(periodic_runs.RUN)
+    strongest = F.aggregate("runs", none, lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.select("document.doc_id", F.size("runs").cast("long").alias("n_runs"), strongest.alias("run"),
+                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", "run.start", "run.length", "run.period",
+                        F.expr("1000 * run.length div run.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding as 16 codes, with its own error and that of its label."""
+    rows = _table(spark, tables_dir, "embeddings")
+    books, codes = codebooks.compress_vectors(rows, "vec_id", "embedding", keep=("vec_id", "label"))
+    by_label = codes.groupBy(F.col("row.label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("row.label").eqNullSafe(F.col("same"))).select(
+        "row.vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
