@@ -55,7 +55,7 @@ def parse_site_lines(raw: DataFrame) -> DataFrame:
     return site_fields(raw)
 
 
-def _name_levels(name: Column) -> Column:
+def name_levels(name: Column) -> Column:
     split = F.slice(split_dropping_trailing(name, "."), 1, 6)
     renamed = F.create_map(*[F.lit(x) for kv in RENAMED.items() for x in kv])
     levels = F.when(name.isin(list(RENAMED)), F.array(F.try_element_at(renamed, name))).otherwise(split)
@@ -71,13 +71,12 @@ def map_event_names(site: DataFrame) -> DataFrame:
     split on dots into at most six levels; ``pay.visit*`` becomes
     ``pay_platform``; an empty first level rejects the line.
     """
-    named = site.where(F.col("name") != PAY_COMPLETE).withColumn("levels", _name_levels(F.col("name")))
+    named = site.where(F.col("name") != PAY_COMPLETE).withColumn("levels", name_levels(F.col("name")))
     return named.where(F.col("levels")[0] != "").withColumn("value", F.lit(0).cast("long"))
 
 
-def payment_checks(payload: Column) -> Column:
-    """``struct`` describing a payment payload: validity and the raw texts."""
-    m = js.json_object(payload)
+def payment_checks(m: Column) -> Column:
+    """``struct`` describing a payment payload (``m`` from ``json_object``): validity and the raw texts."""
     keys = ["gross", "gcurrency", "channel", "fee"]
     null_in = F.lit(False)
     for k in keys:
@@ -100,26 +99,28 @@ def expand_payments(site: DataFrame, fx: DataFrame) -> DataFrame:
     unparseable payload rejects the line.  An unknown currency or a
     non-numeric gross makes both amounts 0.
     """
-    pays = site.where(F.col("name") == PAY_COMPLETE).withColumn("_p", payment_checks(F.col("payload")))
+    pays = site.where(F.col("name") == PAY_COMPLETE).withColumn("_p", payment_checks(js.json_object(F.col("payload"))))
     pays = pays.where(F.col("_p.valid"))
     pays = attach_rates(pays, fx, F.col("_p.gcurrency"))
-    gross_ok = F.col("_p.gross").try_cast("double").isNotNull() & F.col("_rate").isNotNull()
-    zero = F.lit(0).cast("long")
-    gross_cents = F.when(gross_ok, cents(F.col("_p.gross"), F.col("_rate"))).otherwise(zero)
-    fee_cents = F.when(gross_ok, cents(F.col("_p.fee"), F.col("_rate"))).otherwise(zero)
-    fee_numeric = F.col("_p.fee").try_cast("double").isNotNull()
-    channel = F.col("_p.channel")
-    rows = F.array(
-        F.when(fee_numeric, F.struct(F.array(F.lit("pay"), F.lit("fee"), channel).alias("levels"),
-                                     fee_cents.alias("value"))),
-        F.struct(F.array(F.lit("pay"), F.lit("gross"), channel).alias("levels"), gross_cents.alias("value")),
-    )
-    rows = F.filter(rows, lambda r: r.isNotNull())
     cols = [c for c in site.columns]
-    return pays.select(*cols, F.posexplode(rows).alias("pos", "_r")).select(
+    return pays.select(*cols, F.posexplode(payment_rows(F.col("_p"), F.col("_rate"))).alias("pos", "_r")).select(
         *cols, F.col("pos").cast("int"), F.col("_r.levels").alias("levels"), F.col("_r.value").alias("value"))
 
 
+def payment_rows(p: Column, rate: Column) -> Column:
+    """The fee and gross events (``levels``, ``value``) of a payment from ``payment_checks``."""
+    gross_ok = p["gross"].try_cast("double").isNotNull() & rate.isNotNull()
+    zero = F.lit(0).cast("long")
+
+    def event(kind: str, amount: Column) -> Column:
+        value = F.when(gross_ok, cents(amount, rate)).otherwise(zero)
+        return F.struct(F.array(F.lit("pay"), F.lit(kind), p["channel"]).alias("levels"), value.alias("value"))
+
+    fee_numeric = p["fee"].try_cast("double").isNotNull()
+    return F.when(fee_numeric, F.array(event("fee", p["fee"]), event("gross", p["gross"]))).otherwise(
+        F.array(event("gross", p["gross"])))
+
+
 def update_reject(m: Column) -> Column:
     """Why a ``user.update`` payload (``m`` from ``json_object``) rejects its
     line, or null: not an object, a non-string ``ref``, a JSON-null ``geoip``
@@ -138,6 +139,17 @@ def update_reject(m: Column) -> Column:
     )
 
 
+def update_payload(m: Column, refs: Column, geo_ip: Column, country: Column) -> Column:
+    """The JSON texts of an update payload's values, with referrer keys and country in place of ``ref`` and an address."""
+    as_text = F.transform_values(m, lambda k, v: js.json_text(v))
+    base = F.map_filter(as_text, lambda k, v: (k != "ref") & ~F.map_contains_key(refs, k)
+                        & ((k != "geoip") | geo_ip.isNull()))
+    geo_entry = F.when(
+        country.isNotNull(), F.map_from_arrays(F.array(F.lit("geoip")), F.array(js.quoted(country)))
+    ).otherwise(F.create_map().cast("map<string,string>"))
+    return F.map_concat(base, F.transform_values(refs, lambda k, v: js.quoted(v)), geo_entry)
+
+
 def rewrite_update_payloads(site: DataFrame, ip_ranges: DataFrame, keep_rejects: bool = False) -> DataFrame:
     """``user.update`` payloads as ``map<string,string>`` of JSON value texts.
 
@@ -158,14 +170,7 @@ def rewrite_update_payloads(site: DataFrame, ip_ranges: DataFrame, keep_rejects:
     upd = upd.withColumn("reject", reject).withColumn("_geo_ip", F.when(reject.isNull(), geo_int))
     upd = geolocate(upd, "_geo_ip", ip_ranges, "_country")
     upd = with_referrer(upd, F.when(has_ref, js.text_of(ref_v)), "_refs")
-    refs = F.col("_refs")
-    as_text = F.transform_values(m, lambda k, v: js.json_text(v))
-    base = F.map_filter(as_text, lambda k, v: (k != "ref") & ~F.map_contains_key(refs, k))
-    base = F.when(F.col("_geo_ip").isNotNull(), F.map_filter(base, lambda k, v: k != "geoip")).otherwise(base)
-    geo_entry = F.when(
-        F.col("_country").isNotNull(), F.map_from_arrays(F.array(F.lit("geoip")), F.array(js.quoted(F.col("_country"))))
-    ).otherwise(F.create_map().cast("map<string,string>"))
-    payload = F.map_concat(base, F.transform_values(refs, lambda k, v: js.quoted(v)), geo_entry)
+    payload = update_payload(m, F.col("_refs"), F.col("_geo_ip"), F.col("_country"))
     out = upd.withColumn("payload_map", F.when(F.col("reject").isNull(), payload))
     cols = [c for c in site.columns]
     out = out.select(*cols, "payload_map", "reject")
@@ -174,6 +179,16 @@ def rewrite_update_payloads(site: DataFrame, ip_ranges: DataFrame, keep_rejects:
     return out
 
 
+def visit_payloads(refs: Column) -> Column:
+    """What a visit says of its user: the app's attributes (columns of ``resolve_app_ids``), then the referrer; without empty ones."""
+    attrs = F.map_filter(
+        F.create_map(F.lit("language"), F.col("language"), F.lit("platform"), F.col("platform"),
+                     F.lit("identifier"), F.col("identifier")),
+        lambda k, v: v.isNotNull(),
+    )
+    return F.filter(F.array(attrs, refs), lambda x: F.size(x) > 0)
+
+
 def derive_visit_updates(events: DataFrame) -> DataFrame:
     """For visit events of resolved apps: an update with the app's non-null
     language, platform and identifier, then one with the parsed referrer.
@@ -181,12 +196,7 @@ def derive_visit_updates(events: DataFrame) -> DataFrame:
     ``events`` are ``map_event_names`` rows carrying the resolved app columns.
     """
     visits = events.where(F.col("levels")[0] == "visit")
-    attrs = F.map_filter(
-        F.create_map(F.lit("language"), F.col("language"), F.lit("platform"), F.col("platform"),
-                     F.lit("identifier"), F.col("identifier")),
-        lambda k, v: v.isNotNull(),
-    )
     visits = with_referrer(visits, F.col("ref"), "_refs")
-    ups = F.filter(F.array(attrs, F.col("_refs")), lambda x: F.size(x) > 0)
+    ups = visit_payloads(F.col("_refs"))
     cols = [c for c in events.columns if c not in ("levels", "value")]
     return visits.select(*cols, F.posexplode(ups).alias("pos", "props")).withColumn("pos", F.col("pos").cast("int"))

@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from slotmill import tables as T
 from slotmill.functions import json as js
-from slotmill.functions.hashing import scattered_id
 from slotmill.functions.money import cents
 from slotmill.functions.referrer import parse_referrer
 from slotmill.functions.text import canonical_event, cut_uid
 from slotmill.functions.time import slot_end_ms
-from slotmill.operators import enrich, site, store
+from slotmill.operators import enrich, identity, site, store
 from slotmill.operators import events as ev
 from slotmill.plans.revenue import daily_revenue_by_channel
 from slotmill.sources import logs, reference
 
 LINE_KEY = ["file_path", "line_pos"]
-ANONYMOUS_UIDS = ("123456", "random")
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +53,7 @@ def rewrite_update_payloads_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def quarantine_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.quarantine_rejects(_raw(spark, tables_dir), T.load(spark, tables_dir, T.IP_RANGES))
+    return ev.quarantine_rejects(_raw(spark, tables_dir))
 
 
 def normalize_timestamps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,8 +83,7 @@ def scan_daily_logs_job(spark: SparkSession, tables_dir: str, batch_date: str =
 
 
 def explode_store_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.explode_store_stats(_raw(spark, tables_dir)).select(
-        *LINE_KEY, "pos", "uid", "function", "ts", "data")
+    return store.stat_data(_raw(spark, tables_dir))
 
 
 def decode_count_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,19 +153,14 @@ def slot_volume_by_app_job(spark: SparkSession, tables_dir: str, late_after_ms:
 
 
 def scatter_anonymous_uids_job(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """One row per parsed site line: whether its uid is anonymous and, unless
-    it is an update, the scattered id that replaces it."""
-    s = _site(spark, tables_dir)
-    fx = T.load(spark, tables_dir, T.FX_RATES)
-    ips = T.load(spark, tables_dir, T.IP_RANGES)
-    named = site.map_event_names(s).select(*LINE_KEY, "uid", "levels")
-    pays = site.expand_payments(s, fx).where(F.col("pos") == 0).select(*LINE_KEY, "uid", "levels")
-    ups = site.rewrite_update_payloads(s, ips).select(*LINE_KEY, "uid", F.array(F.lit("update")).alias("levels"))
-    lines = named.where(F.col("levels")[0] != "update").unionByName(pays).unionByName(ups)
-    anon = F.lower(F.col("uid")).isin(*ANONYMOUS_UIDS)
-    sid = F.when(anon & (F.col("levels")[0] != "update"),
-                 scattered_id(seed, F.col("file_path"), F.col("line_pos"), F.lit(0)))
-    return lines.select(*LINE_KEY, "uid", anon.alias("anon"), sid.alias("scattered_id"))
+    """One row per event of a site line (a payment can be two): whether its uid is
+    anonymous and, unless it is an update, the scattered id that replaces it."""
+    lines = _site(spark, tables_dir)
+    named = site.map_event_names(lines).select(*LINE_KEY, F.lit(0).alias("pos"), "uid", "levels")
+    pays = site.expand_payments(lines, T.load(spark, tables_dir, T.FX_RATES)).select(*LINE_KEY, "pos", "uid", "levels")
+    events = named.unionByName(pays).withColumn("event", canonical_event(F.col("levels")))
+    out = identity.scatter_anonymous_uids(events, seed, [*LINE_KEY, "pos"])
+    return out.select(*LINE_KEY, "pos", "uid", "anon", "scattered_id")
 
 
 def load_ip_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def freeze_attribution_job(spark: SparkSession, tables_dir: str, on: str = "2024
     registry = T.load(spark, tables_dir, T.APP_REGISTRY)
     events = parse_events(T.load(spark, tables_dir, T.RAW_LINES), T.load(spark, tables_dir, T.FX_RATES),
                           T.load(spark, tables_dir, T.IP_RANGES), registry)
-    events = materialize(enrich.resolve_app_ids(events, registry).withColumn("uid", cut_uid(F.col("uid"))), "user-events")
+    events = materialize(events.where(F.col("project").isNotNull()).withColumn("uid", cut_uid(F.col("uid"))), "user-events")
     ids = T.load(spark, tables_dir, T.USER_IDS).groupBy("project", cut_uid(F.col("uid")).alias("uid")).agg(
         F.min("seq_uid").alias("seq_uid"))
     assigned = identity.assign_user_ids(events.select("project", "uid"), ids).drop("is_new")

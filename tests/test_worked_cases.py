@@ -82,7 +82,7 @@ def test_site_lines(spark):
     assert 9 not in got
     assert got[10] == [(0, "update.", 0, {"geoip": '"DE"'})]
     assert 11 not in got
-    rejected = {r.line_pos for r in ev.quarantine_rejects(_raw(spark, lines), _ips(spark)).collect()}
+    rejected = {r.line_pos for r in ev.quarantine_rejects(_raw(spark, lines)).collect()}
     assert rejected == {4, 8, 9, 11}
 
 
