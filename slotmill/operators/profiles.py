@@ -162,11 +162,23 @@ def throttle_epoch(prop: Column, batch_date: Column, slot: Column) -> Column:
     )
 
 
+THROTTLE_KEY = ["project", "seq_uid", "prop", "epoch"]
+
+
+def throttled_keys(kept: DataFrame, registry_flags: DataFrame) -> DataFrame:
+    """What later runs must know of the writes that ``throttle_property_updates`` kept: their user, property, epoch and slot."""
+    opted = registry_flags.where("throttled").select("project")
+    keys = kept.join(opted, "project", "left_semi").withColumn("epoch", throttle_epoch(F.col("prop"), F.col("batch_date"), F.col("slot")))
+    return keys.where(F.col("epoch").isNotNull()).select(*THROTTLE_KEY, "batch_date", "slot")
+
+
 def throttle_property_updates(writes: DataFrame, registry_flags: DataFrame,
-                              exempt_props: DataFrame | None = None) -> DataFrame:
+                              exempt_props: DataFrame | None = None, earlier: DataFrame | None = None) -> DataFrame:
     """In opted-in projects keep only the first write per user, property and
     epoch in (batch_date, slot, ts_ms, event) order, across all batches.
 
+    ``earlier`` holds the ``throttled_keys`` of runs before this one, whose epochs take no more writes.
+
     The first write is found with ``min_by`` in a grouped aggregation, which
     combines map-side, so a very active user does not make one task hot.
     """
@@ -186,9 +198,11 @@ def throttle_property_updates(writes: DataFrame, registry_flags: DataFrame,
         w.where(F.col("_epoch").isNotNull())
         .groupBy("project", "seq_uid", "prop", "_epoch")
         .agg(F.min_by(F.struct(*cols), order).alias("_w"))
-        .select("_w.*")
     )
-    return free.unionByName(firsts.select(*cols))
+    if earlier is not None:
+        taken = earlier.select(*THROTTLE_KEY).withColumnRenamed("epoch", "_epoch")
+        firsts = firsts.join(taken, ["project", "seq_uid", "prop", "_epoch"], "left_anti")
+    return free.unionByName(firsts.select("_w.*").select(*cols))
 
 
 def fold_user_deltas(writes: DataFrame, batch_keys: list[str] | None = None,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotmill.functions.time import SLOTS_PER_DAY
@@ -36,10 +36,10 @@ def closed_days(run_log: DataFrame) -> DataFrame:
 
 def audit_ingest(lines: DataFrame, events: DataFrame, rejects: DataFrame,
                  admission: DataFrame | None = None) -> DataFrame:
-    """Per app and slot: raw lines, parsed events, accepted events (admitted
+    """Per app and slot, with the app's project: raw lines, parsed events, accepted events (admitted
     by the catalog when an admission is given), coin events and rejected lines."""
     keys = ["appid", "batch_date", "slot"]
-    line_counts = lines.groupBy(*keys).agg(F.count("*").alias("lines"))
+    line_counts = lines.groupBy(*keys).agg(F.count("*").alias("lines"), F.max("project").alias("project"))
     ev = events
     accepted = F.lit(True)
     if admission is not None:
@@ -54,18 +54,13 @@ def audit_ingest(lines: DataFrame, events: DataFrame, rejects: DataFrame,
     )
     err = rejects.groupBy(*keys).agg(F.count("*").alias("errors"))
     out = line_counts.join(ev_counts, keys, "left").join(err, keys, "left")
-    return out.select(*keys, "lines", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return out.select(*keys, "project", "lines", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                         for c in ("events", "accepted", "coin_events", "errors")])
 
 
-def run_records(batch_date: date | str, slot: int, source: str, run_type: str, status: str,
-                started_ms: int, ended_ms: int | None, is_replay: bool, all_projects: bool, spark) -> DataFrame:
-    """One run-log record (``begin``, ``finish``, ``fixfinish`` or ``failed``)."""
-    elapsed = None if ended_ms is None else ended_ms - started_ms
-    logged = ended_ms if ended_ms is not None else started_ms
-    return spark.createDataFrame(
-        [(source, batch_date, slot, run_type, status, elapsed, is_replay, all_projects, logged)],
-        "source string, batch_date string, slot int, run_type string, status string, elapsed_ms bigint, "
-        "is_replay boolean, all_projects boolean, logged_ms bigint",
-    ).select("source", F.col("batch_date").cast("date"), "slot", "run_type", "status", "elapsed_ms",
-             "is_replay", "all_projects", F.timestamp_millis("logged_ms").alias("logged_at"))
+def run_records(slots: DataFrame, source: str, run_type: str, elapsed_ms: Column, is_replay: bool, all_projects: bool) -> DataFrame:
+    """A run-log record for each slot of a finished run; one of a partial run type only counts as a fix."""
+    status = FINISH if run_type == "Normal" else "fixfinish"
+    return slots.select(F.lit(source).alias("source"), "batch_date", "slot", F.lit(run_type).alias("run_type"),
+                        F.lit(status).alias("status"), elapsed_ms.alias("elapsed_ms"), F.lit(is_replay).alias("is_replay"),
+                        F.lit(all_projects).alias("all_projects"), F.current_timestamp().alias("logged_at"))

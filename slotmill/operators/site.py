@@ -110,15 +110,11 @@ def expand_payments(site: DataFrame, fx: DataFrame) -> DataFrame:
 def payment_rows(p: Column, rate: Column) -> Column:
     """The fee and gross events (``levels``, ``value``) of a payment from ``payment_checks``."""
     gross_ok = p["gross"].try_cast("double").isNotNull() & rate.isNotNull()
-    zero = F.lit(0).cast("long")
-
-    def event(kind: str, amount: Column) -> Column:
-        value = F.when(gross_ok, cents(amount, rate)).otherwise(zero)
-        return F.struct(F.array(F.lit("pay"), F.lit(kind), p["channel"]).alias("levels"), value.alias("value"))
-
-    fee_numeric = p["fee"].try_cast("double").isNotNull()
-    return F.when(fee_numeric, F.array(event("fee", p["fee"]), event("gross", p["gross"]))).otherwise(
-        F.array(event("gross", p["gross"])))
+    amounts = F.array(*[F.struct(F.lit(kind).alias("kind"), p[kind].alias("amount")) for kind in ("fee", "gross")])
+    paid = F.filter(amounts, lambda a: (a["kind"] == "gross") | a["amount"].try_cast("double").isNotNull())
+    return F.transform(paid, lambda a: F.struct(
+        F.array(F.lit("pay"), a["kind"], p["channel"]).alias("levels"),
+        F.when(gross_ok, cents(a["amount"], rate)).otherwise(F.lit(0).cast("long")).alias("value")))
 
 
 def update_reject(m: Column) -> Column:

@@ -11,7 +11,8 @@ the arrival order ``(batch_date, slot, ts_ms, event)``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import time
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ from slotmill.operators import identity
 from slotmill.operators import ledger
 from slotmill.operators import profiles as prof
 from slotmill.operators import runs
-from slotmill.operators.enrich import resolve_app_ids
+from slotmill.operators.store import PROPS_TYPE
 from slotmill.session import materialize
+from slotmill.sinks.warehouse import Warehouse
 from slotmill.sources.logs import distinct_lines
 from slotmill.sources.reference import registered_projects
 
@@ -34,7 +36,11 @@ BATCH = ["batch_date", "slot"]
 
 @dataclass
 class StoredState:
-    """The stored tables an ingest reads besides the raw lines."""
+    """The stored tables an ingest reads besides the raw lines.
+
+    ``balances`` are the coin balances of users before the run (``project, seq_uid,
+    opening, bought, promo``) and ``throttled`` the ``throttled_keys`` of earlier runs.
+    """
 
     registry: DataFrame
     property_defs: DataFrame
@@ -43,6 +49,20 @@ class StoredState:
     catalog: DataFrame
     user_ids: DataFrame
     profiles: DataFrame
+    balances: DataFrame
+    throttled: DataFrame | None = None
+
+    def after_runs(self, warehouse: Warehouse, before: tuple[str, int] | None = None) -> StoredState:
+        """The state that committed runs left behind; for redoing slots, as it was ``before`` the first of them."""
+        ids, by_slot = warehouse.read("new_ids"), warehouse.read("wallets", before)
+        return replace(
+            self,
+            catalog=self.catalog if (catalog := warehouse.latest("catalog")) is None else catalog,
+            user_ids=self.user_ids if ids is None else self.user_ids.select("project", "uid", "seq_uid").union(
+                ids.select("project", "uid", "seq_uid")),
+            balances=self.balances if by_slot is None else ledger.current_balances(self.balances, by_slot),
+            throttled=warehouse.read("throttled", before),
+        )
 
 
 def event_writes(events: DataFrame) -> DataFrame:
@@ -64,31 +84,25 @@ def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal",
     stamps catalog entries and decides which entries are stale.  Every event
     name is admitted unless ``max_total`` or ``max_children`` cap the catalog.
     """
-    # Every parsing branch and the reject report read the deduplicated lines:
-    # store them once so the raw table is scanned and shuffled only once.
-    lines = materialize(distinct_lines(raw), "ingest-lines")
-    events = ev.parse_events(lines, state.fx_rates, state.ip_ranges, state.registry, deduplicated=True)
-    events = resolve_app_ids(events, state.registry)
+    # Each line is parsed once; events, rejects and the audit all read the stored result.
+    parsed = ev.parse_lines(distinct_lines(raw), state.fx_rates, state.ip_ranges, state.registry)
+    parsed = materialize(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))), "ingest-lines")
+    events = ev.events_of(parsed).where(F.col("project").isNotNull())
     events = identity.scatter_anonymous_uids(events, seed)
-    # Parsed events feed ids, the ledger, admission and profiles: store them
-    # once in the shared checkpoint folder instead of re-parsing per consumer.
-    events = materialize(events, "ingest-events")
 
     # Updates of anonymous users keep their literal uid, so it needs an id too.
-    pairs = events.where(F.col("scattered_id").isNull()).select("project", "uid")
-    assigned = identity.assign_user_ids(pairs, state.user_ids)
+    pairs = events.where(F.col("scattered_id").isNull()).select("project", "uid", *BATCH)
+    assigned = materialize(identity.assign_user_ids(pairs, state.user_ids), "ingest-ids")
     events = events.join(assigned.select("project", "uid", F.col("seq_uid").alias("_id")), ["project", "uid"], "left")
-    events = events.withColumn("seq_uid", F.coalesce(F.col("scattered_id"), F.col("_id"))).drop("_id")
-    events = materialize(events.where(F.col("seq_uid").isNotNull()), "ingest-keyed-events")
+    events = events.withColumn("seq_uid", F.coalesce(F.col("scattered_id"), F.col("_id"))).where(F.col("seq_uid").isNotNull())
 
     # Ledger: balances move before admission, so rejected coin events still count.
-    balances = ledger.stored_balances(state.profiles)
     coins = ledger.coin_events(events.select("project", "seq_uid", "batch_date", "slot", "ts_ms", "event", "value"))
-    folded = materialize(ledger.fold_wallets(coins, ledger.attach_balances(coins, balances)), "ingest-ledger")
+    folded = materialize(ledger.fold_wallets(coins, state.balances), "ingest-ledger")
     cost_events = ledger.emit_cost_events(folded.where(F.col("kind") == "spend"), keep=BATCH)
     fact_cols = ["project", "seq_uid", "event", "value", "ts_ms", "batch_date", "slot"]
     stream = events.select(*fact_cols, "props", "arrived_at", "appid").unionByName(
-        cost_events.select(*fact_cols).withColumn("props", F.lit(None).cast(ev.PROPS_TYPE))
+        cost_events.select(*fact_cols).withColumn("props", F.lit(None).cast(PROPS_TYPE))
         .withColumn("arrived_at", F.lit(None).cast("timestamp")).withColumn("appid", F.lit(None).cast("string")))
 
     stream = materialize(stream, "ingest-stream")
@@ -98,10 +112,10 @@ def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal",
 
     facts = fact_ops.build_event_facts(routed["facts"].select(*fact_cols))
     facts = facts.select("project", "event_date", "event", "seq_uid", "sampling_uid", "ts_ms", "value", *BATCH)
-    late_facts = fact_ops.late_events(facts)
 
     writes = event_writes(routed["profiles"])
-    coin_writes = ledger.balance_updates(folded).select(
+    balance_updates = ledger.balance_updates(folded)
+    coin_writes = balance_updates.select(
         "project", "batch_date", "slot", "seq_uid", "ts_ms", "event", F.lit(0).cast("long").alias("value"),
         F.lit(None).cast("timestamp").alias("arrived_at"), "prop", F.col("val_long").cast("string").alias("val_json"))
     writes = writes.unionByName(coin_writes)
@@ -109,9 +123,9 @@ def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal",
     declared = prof.keep_declared_properties(writes, state.property_defs)
     clock = F.coalesce(F.unix_millis("arrived_at"), F.col("ts_ms"))
     typed = prof.coerce_property_values(declared, clock)
-    typed = prof.freeze_attribution(typed.withColumn("val", F.col("val_json")), state.profiles, flags).drop("val")
+    typed = prof.freeze_attribution(typed.withColumn("val", F.col("val_json")), state.profiles, flags)
     if throttle:
-        typed = prof.throttle_property_updates(typed.withColumn("val", F.col("val_json")), flags).drop("val")
+        typed = materialize(prof.throttle_property_updates(typed, flags, earlier=state.throttled), "ingest-writes")
     touched = routed["profiles"].where(
         F.col("event").startswith("visit.") | F.col("event").startswith("pay.gross.")
         | F.col("event").isin("pay.", "update.")).select("project", *BATCH, "seq_uid", "ts_ms")
@@ -121,60 +135,51 @@ def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal",
     late_deltas = prof.late_user_deltas(
         deltas, routed["profiles"].withColumn("event_date", local_date(F.col("ts_ms"))))
 
-    if run_type == "Normal":
-        catalog = catalog_ops.upsert_event_catalog(
-            state.catalog, admission.where(F.col("status").isin("known", "new")), as_of_ms)
-    else:
-        catalog = state.catalog
     evictions = catalog_ops.evict_stale_event_types(state.catalog, admission, as_of_ms)
+    catalog = state.catalog
+    if run_type == "Normal":
+        catalog = catalog_ops.upsert_event_catalog(catalog, admission.where(F.col("status").isin("known", "new")), as_of_ms)
+        catalog = catalog.join(evictions.select("project", "event"), ["project", "event"], "left_anti")
 
-    rejects = ev.reject_reasons(lines, state.ip_ranges, deduplicated=True)
-    audit = runs.audit_ingest(lines, stream.where(F.col("appid").isNotNull()), rejects, admission)
-    wallets = ledger.final_balances(folded)
-    out = {
+    rejects = ev.rejected_lines(parsed)
+    return {
         "facts": facts,
-        "late_facts": late_facts,
+        "late_facts": fact_ops.late_events(facts),
         "deltas": deltas,
         "late_deltas": late_deltas,
         "catalog": catalog,
         "admission": admission,
         "new_ids": assigned.where(F.col("is_new")),
-        "wallets": wallets,
-        "balance_updates": ledger.balance_updates(folded),
+        "wallets": ledger.slot_balances(folded),
+        "balance_updates": balance_updates,
+        "throttled": prof.throttled_keys(typed, flags),
         "rejects": rejects,
-        "audit": audit,
+        "reject_counts": ev.reject_counts(rejects),
+        "audit": runs.audit_ingest(parsed, stream.where(F.col("appid").isNotNull()), rejects, admission),
         "evictions": evictions,
     }
-    return out
-
-
-BATCH_KEYED = ["facts", "late_facts", "deltas", "late_deltas", "rejects", "audit", "balance_updates"]
-SNAPSHOTS = ["catalog", "new_ids", "wallets"]
 
 
-def write_batch(outputs: dict[str, DataFrame], warehouse: str, snapshot_id: str, load: str = "batch") -> None:
-    """Write the outputs of a run so that repeating it changes nothing.
+def run_batch(warehouse: Warehouse, run: str, raw: DataFrame, state: StoredState, as_of_ms: int, run_type: str = "Normal",
+              slots: DataFrame | None = None, source: str = "batch", projects: list[str] | None = None) -> None:
+    """Ingest raw lines and commit all outputs with a run record per slot; nothing happens if the run was committed before.
 
-    Batch-keyed outputs overwrite the partitions they have rows for (dynamic
-    partition overwrite).  A partition is one slot of one project (of one app
-    id for rejects and the audit) and one ``load``, so a run over some projects
-    leaves the others alone, and runs that each see a part of a slot's files
-    keep each other's rows if they use different loads.  Catalog, new ids and
-    wallets are written as a new snapshot folder per run.  The caller writes
-    the run record last.
+    ``state`` holds the tables from before the first run; what committed runs added is read
+    from the warehouse. With ``slots`` (``batch_date``, ``slot``) the run redoes these slots, of
+    all ``projects`` or those listed: it starts from the balances and writes
+    before the first of them, and its rows replace what any earlier run wrote for them.
     """
-    spark = outputs["facts"].sparkSession
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        for name in BATCH_KEYED:
-            rows = outputs[name].withColumn("load", F.lit(load))
-            owner = "project" if "project" in rows.columns else "appid"
-            rows.write.mode("overwrite").partitionBy(*BATCH, owner, "load").parquet(f"{warehouse}/{name}")
-    finally:
-        if prior is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
-    for name in SNAPSHOTS:
-        outputs[name].write.mode("overwrite").parquet(f"{warehouse}/{name}/snapshot={snapshot_id}")
+    if warehouse.is_committed(run):
+        return
+    started = time.time()
+    redone = before = None
+    if slots is not None:
+        first = slots.agg(F.min(F.struct(*BATCH)).alias("s")).first()["s"]
+        before = None if first is None else (str(first["batch_date"]), first["slot"])
+        owners = F.array(*[F.lit(p).cast("string") for p in projects or [None]])
+        redone = slots.select(*BATCH, F.explode(owners).alias("owner"))
+    outputs = process_batch(raw, state.after_runs(warehouse, before), run_type=run_type, as_of_ms=as_of_ms)
+    done = slots if slots is not None else raw.select(*BATCH).distinct()
+    elapsed = F.lit(int((time.time() - started) * 1000)).cast("long")
+    outputs["run_log"] = runs.run_records(done, source, run_type, elapsed, slots is not None, projects is None)
+    warehouse.commit(run, outputs, redone)

@@ -1,11 +1,10 @@
 """The slot ingest as a stream over raw log files as they arrive.
 
 Files must appear whole (the file source reads each file once).  Each
-micro-batch numbers its lines per file, runs ``process_batch`` and writes its
-outputs by batch key, then appends the run records; a restart from the
-checkpoint replays at most the unfinished micro-batch, whose outputs are
-overwritten by key, so the result does not change.  A slot whose files arrive
-in several micro-batches keeps the rows of each.
+micro-batch numbers its lines per file, takes up the ids, balances, catalog and throttled
+writes that the batches before it left, and commits its outputs together.  A restart from the
+checkpoint repeats at most the unfinished micro-batch; one that was committed
+already is skipped.  A slot whose files arrive in several micro-batches keeps the rows of each.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotmill.plans.ingest import StoredState, process_batch, write_batch
+from slotmill.plans.ingest import StoredState, run_batch
+from slotmill.sinks.warehouse import Warehouse
 from slotmill.sources.logs import SLOT_PATH, _line_positions
 
 
@@ -35,19 +35,11 @@ def raw_lines_of_batch(batch: DataFrame) -> DataFrame:
     )
 
 
-def _batch_writer(warehouse: str, state: Callable[[], StoredState], run_type: str,
-                  to_raw: Callable[[DataFrame], DataFrame]):
+def _batch_writer(warehouse: Warehouse, state: Callable[[], StoredState], run_type: str, to_raw: Callable[[DataFrame], DataFrame]):
     def handle(batch: DataFrame, batch_id: int) -> None:
         raw = to_raw(batch)
         clock = raw.agg(F.max(F.unix_millis("arrived_at")).alias("m")).first()["m"] or 0
-        outs = process_batch(raw, state(), run_type=run_type, as_of_ms=int(clock))
-        write_batch(outs, warehouse, f"batch-{batch_id}", load=f"stream-{batch_id}")
-        records = raw.select("batch_date", "slot").distinct().select(
-            F.lit("stream").alias("source"), "batch_date", "slot", F.lit(run_type).alias("run_type"),
-            F.lit("finish").alias("status"), F.lit(None).cast("long").alias("elapsed_ms"),
-            F.lit(False).alias("is_replay"), F.lit(True).alias("all_projects"),
-            F.current_timestamp().alias("logged_at"))
-        records.write.mode("append").parquet(f"{warehouse}/run_log")
+        run_batch(warehouse, f"stream-{batch_id}", raw, state(), int(clock), run_type, source="stream")
     return handle
 
 
@@ -59,7 +51,7 @@ def run_ingest_table_stream(spark: SparkSession, source: str, schema, warehouse:
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    handle = _batch_writer(warehouse, state, run_type, lambda b: b)
+    handle = _batch_writer(Warehouse(spark, warehouse), state, run_type, lambda b: b)
     return (reader.parquet(source).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
@@ -70,8 +62,8 @@ def run_ingest_stream(spark: SparkSession, source_glob: str, warehouse: str, che
                       processing_time: str = "5 minutes"):
     """Start the ingest stream; with ``available_now`` it stops when the
     present files are done, else it triggers every ``processing_time``.
-    ``state`` is called per micro-batch so registry, definitions, catalog and
-    profiles are re-read each batch."""
+    ``state`` is called per micro-batch, so that changed registries, definitions and
+    profiles take effect; it gives the tables from before the first batch."""
     reader = spark.readStream.format("text")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -82,7 +74,7 @@ def run_ingest_stream(spark: SparkSession, source_glob: str, warehouse: str, che
         F.col("_metadata.file_modification_time").alias("arrived_at"),
     )
 
-    handle = _batch_writer(warehouse, state, run_type,
+    handle = _batch_writer(Warehouse(spark, warehouse), state, run_type,
                            lambda b: raw_lines_of_batch(b.withColumn("_row", F.monotonically_increasing_id())))
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

@@ -51,12 +51,15 @@ def wallet_stream(facts_stream: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def run_wallet_stream(spark: SparkSession, source: str, schema: str, stored: DataFrame, output: str,
-                      checkpoint: str, files_per_trigger: int = 1) -> None:
+                      checkpoint: str, files_per_trigger: int | None = None) -> None:
     """Run the wallet stream over Parquet fact files until all available input
     is processed; every micro-batch appends its balances snapshot under
     ``output`` tagged with the batch id (a restart replays a batch with the
     same id, so readers take the newest snapshot per user)."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(output)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotmill.functions.money import cents
 from slotmill.operators import facts, store
-from slotmill.plans.ingest import BATCH_KEYED, SNAPSHOTS, StoredState, process_batch, write_batch
+from slotmill.plans.ingest import StoredState, process_batch
 from tests.test_worked_cases import REGISTRY_SCHEMA, _fx, _ips, _raw
 
 
@@ -36,20 +36,6 @@ def test_range_over_two_projects_keeps_all_dates(spark):
     assert sorted((r.project, r.event_date.day) for r in found.collect()) == [("a", 5), ("a", 9), ("b", 1)]
 
 
-def _outputs(spark, rows):
-    df = spark.createDataFrame(rows, "project string, batch_date date, slot int, seq_uid long")
-    return {name: df for name in BATCH_KEYED + SNAPSHOTS}
-
-
-def test_writes_replace_only_what_they_reprocessed(spark, tmp_path):
-    day, out = date(2024, 1, 2), str(tmp_path)
-    write_batch(_outputs(spark, [("a", day, 1, 1), ("b", day, 1, 2)]), out, "first")
-    write_batch(_outputs(spark, [("b", day, 1, 3)]), out, "again")
-    write_batch(_outputs(spark, [("b", day, 1, 4)]), out, "more", load="stream-1")
-    write_batch(_outputs(spark, [("b", day, 1, 4)]), out, "more", load="stream-1")
-    assert sorted((r.project, r.seq_uid) for r in spark.read.parquet(f"{out}/facts").collect()) == [("a", 1), ("b", 3), ("b", 4)]
-
-
 def test_coin_changes_and_anonymous_updates_reach_the_deltas(spark):
     lines = [
         "x\tu1\t\taudit.produce.buy.coin.shop\t{}\t1704067200",
@@ -62,7 +48,8 @@ def test_coin_changes_and_anonymous_updates_reach_the_deltas(spark):
         fx_rates=_fx(spark), ip_ranges=_ips(spark),
         catalog=spark.createDataFrame([], "project string, levels array<string>, event string, last_update_ms long, deleted boolean"),
         user_ids=spark.createDataFrame([(7, "farm", "u0")], "seq_uid long, project string, uid string"),
-        profiles=spark.createDataFrame([], "project string, seq_uid long, prop string, val_long long, val_str string, tier string"))
+        profiles=spark.createDataFrame([], "project string, seq_uid long, prop string, val_long long, val_str string, tier string"),
+        balances=spark.createDataFrame([], "project string, seq_uid long, opening long, bought long, promo long"))
     deltas = process_batch(_raw(spark, lines), state)["deltas"].collect()
     assert sorted((r.prop, r.val_long, r.first_ts_ms) for r in deltas) == [("coin_buy", 0, 1704067200000), ("grade", 3, 1704067200000)]
     assert all(r.seq_uid > 7 for r in deltas)
