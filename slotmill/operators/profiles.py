@@ -102,9 +102,11 @@ def coerce_property_values(writes: DataFrame, as_of_ms: Column) -> DataFrame:
     t = F.col("prop_type")
     val_long = F.when(t == DATETIME, dt).when(t == BIGINT, js.integer_value(F.col("_v")))
     val_str = F.when(t == STRING, s)
-    out = staged.withColumn("val_long", val_long.cast("long")).withColumn("val_str", val_str.cast("string"))
-    out = out.where(F.col("val_long").isNotNull() | F.col("val_str").isNotNull())
-    return out.drop("_v", "_txt", "_ts")
+    # The generator keeps the test below from being pushed into the conversion, which would repeat it many times over.
+    value = F.array(F.struct(val_long.cast("long").alias("val_long"), val_str.cast("string").alias("val_str")))
+    keep = [c for c in writes.columns if c not in ("val_long", "val_str")]
+    out = staged.select(*keep, F.explode_outer(value).alias("_val")).select(*keep, "_val.*")
+    return out.where(F.col("val_long").isNotNull() | F.col("val_str").isNotNull())
 
 
 def active_users(profiles: DataFrame, on: date | str, days: int = 60, hours: int = 8) -> DataFrame:

@@ -122,10 +122,10 @@ def process_batch(raw: DataFrame, state: StoredState, run_type: str = "Normal",
     flags = registered_projects(state.registry)
     declared = prof.keep_declared_properties(writes, state.property_defs)
     clock = F.coalesce(F.unix_millis("arrived_at"), F.col("ts_ms"))
-    typed = prof.coerce_property_values(declared, clock)
-    typed = prof.freeze_attribution(typed.withColumn("val", F.col("val_json")), state.profiles, flags)
+    typed = materialize(prof.coerce_property_values(declared, clock).withColumnRenamed("val_json", "val"), "ingest-writes")
+    typed = prof.freeze_attribution(typed, state.profiles, flags)
     if throttle:
-        typed = materialize(prof.throttle_property_updates(typed, flags, earlier=state.throttled), "ingest-writes")
+        typed = prof.throttle_property_updates(typed, flags, earlier=state.throttled)
     touched = routed["profiles"].where(
         F.col("event").startswith("visit.") | F.col("event").startswith("pay.gross.")
         | F.col("event").isin("pay.", "update.")).select("project", *BATCH, "seq_uid", "ts_ms")
