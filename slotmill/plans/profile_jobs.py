@@ -10,8 +10,10 @@ from slotmill.functions.text import cut_uid
 from slotmill.operators import enrich, identity, profiles as ops, site
 from slotmill.operators.events import as_of_arrival, parse_events
 from slotmill.plans.ingest import event_writes
-from slotmill.session import materialize
-from slotmill.sources.reference import registered_projects
+from slotmill.plans.profile_refresh import refresh_profiles, stored_profiles
+from slotmill.session import materialize, scratch_path
+from slotmill.sinks.warehouse import Warehouse
+from slotmill.sources.reference import load_opening_balances, registered_projects
 
 LINE_KEY = ["file_path", "line_pos"]
 
@@ -108,3 +110,12 @@ def promote_returning_users_job(spark: SparkSession, tables_dir: str, batch_date
 
 def new_users_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.new_users_per_day(T.load(spark, tables_dir, T.PROFILE_VALUES))
+
+
+def refresh_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All profiles after every batch of the stored event facts."""
+    warehouse = Warehouse(spark, scratch_path(spark, "profiles"))
+    opening = load_opening_balances(T.load(spark, tables_dir, T.OPENING_BALANCES), T.load(spark, tables_dir, T.USER_IDS))
+    refresh_profiles(warehouse, "all", T.load(spark, tables_dir, T.EVENT_FACTS), T.load(spark, tables_dir, T.PROFILE_VALUES), opening,
+                     T.load(spark, tables_dir, T.PROPERTY_DEFS), registered_projects(T.load(spark, tables_dir, T.APP_REGISTRY)))
+    return stored_profiles(warehouse)
