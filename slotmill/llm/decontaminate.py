@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,10 +168,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     out = docs.select(F.col(doc_id).alias("doc_id"), F.col(doc_text).alias("text"), *carried, F.lit(0).cast("long").alias("n_words"),
                       F.array().cast(T.ArrayType(SPAN)).alias("spans"), F.array().cast("array<string>").alias("items"))
     for ids, column in _blocks(items, item_id, item_text, block_bytes):
-        index = spark.sparkContext.broadcast(index_items(ids, column, window, gram))
+        index = spark.sparkContext.broadcast(cloudpickle.dumps(index_items(ids, column, window, gram)))
 
         def match(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher(index.value, window, gram)
+            matcher = Matcher(cloudpickle.loads(index.value), window, gram)
             for batch in batches:
                 n_words, spans, names = [], batch.column("spans").to_pylist(), batch.column("items").to_pylist()
                 for i, (n, new_spans, new_items) in enumerate(matcher.hits(batch.column("text"))):

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,10 +141,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: tuple[str, .
     """One row per document: the columns in ``keep`` as the struct ``document``, ``lang_pred`` and ``score`` (0 to 1)."""
     rows = docs.select(F.struct(*keep).alias("document"), F.col(text).alias("text"))
     schema = T.StructType([rows.schema["document"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = cloudpickle.loads(shared.value)
         for batch in batches:
             found = [predict_language(known, t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array([x for x, _ in found], pa.string()),

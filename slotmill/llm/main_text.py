@@ -9,7 +9,6 @@ passed up and down the tree (sum-product) give the exact probability of each nod
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -34,7 +33,6 @@ CHUNK_CHARS = 4 << 20
 _STEPS = 150
 
 
-@lru_cache(1 << 16)
 def _place(name: str) -> int:
     return crc32(name.encode()) % PLACES
 

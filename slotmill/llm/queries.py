@@ -92,7 +92,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probabilities of low quality and toxicity for every document, learned from the labelled ones."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    chain = toxicity.ToxicityChain(("low_quality", "toxic")).fit(docs.join(labels, "doc_id"))
+    chain = toxicity.ToxicityChain(("low_quality", "toxic")).fit(toxicity.draw_labelled(docs, labels))
     return chain.score(docs).select("document.doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
 
 

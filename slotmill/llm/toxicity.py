@@ -92,6 +92,17 @@ def _learn(rows: _WordSets, earlier: list[np.ndarray], label: np.ndarray, use: n
     return _Model((now[:FEATURES] * scale).astype(np.float32), now[FEATURES:])
 
 
+def draw_labelled(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """About ``max_labelled`` of the labelled documents, with their labels.
+
+    They are drawn by the hash of their id before any text is read, so that the ids can
+    be sent to the texts; twice the number is never exceeded.
+    """
+    part = min(max_labelled / max(labels.count(), 1), 1.0)
+    drawn = labels.where(F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) < int(part * (1 << 30))).limit(2 * max_labelled)
+    return docs.join(F.broadcast(drawn), doc_id)
+
+
 class ToxicityChain:
     """Predicts categories in a fixed order.
 

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 MAGIC = b"\x1f\x8b\x08"
 SPLIT_BYTES = 16 << 20
+
+#: Splits are read by one task each, up to this many tasks.
+MAX_READERS = 20_000
 READ_BYTES = 1 << 20
 
 RECORD = "id string, url string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
@@ -151,7 +154,9 @@ def parse_record(data: bytes) -> dict:
 def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """One row per record of the archives in ``files`` (``path``, ``length``), with the columns of RECORD."""
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes).cast("long")))
-    splits = files.select("path", starts.alias("start")).repartition("path", "start")
+    splits = files.select("path", starts.alias("start"))
+    # Given a number, Spark keeps that many tasks, where it would merge rows as small as these into one.
+    splits = splits.repartition(max(min(splits.count(), MAX_READERS), 1))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
