@@ -14,6 +14,7 @@ from slotmill.functions.time import slot_end_ms
 from slotmill.operators import enrich, identity, site, store
 from slotmill.operators import events as ev
 from slotmill.plans.revenue import daily_revenue_by_channel
+from slotmill.session import materialize, scratch_path
 from slotmill.sources import logs, reference
 
 LINE_KEY = ["file_path", "line_pos"]
@@ -53,7 +54,10 @@ def rewrite_update_payloads_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def quarantine_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.quarantine_rejects(_raw(spark, tables_dir))
+    """Every rejected line; how many there are per app and slot is written as a table of its own."""
+    rejects = materialize(ev.quarantine_rejects(_raw(spark, tables_dir)), "rejects")
+    ev.reject_counts(rejects).write.parquet(scratch_path(spark, "reject-counts"))
+    return rejects.select(*LINE_KEY, "log_type", "line", "reason")
 
 
 def normalize_timestamps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
