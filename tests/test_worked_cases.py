@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotmill.functions.referrer import parse_referrer
 from slotmill.functions.time import local_datetime_number, normalize_ts, slot_of
-from slotmill.operators import enrich, site, store
+from slotmill.operators import enrich, store
 from slotmill.operators import events as ev
 from slotmill.operators.ledger import spend_split
 
