@@ -2,36 +2,45 @@
 
 A passage is a window of a fixed number of words or bytes. All windows that share
 their smallest k-gram form a stretch. Stretches that repeat as a whole are settled
-by one hash; only where a k-gram repeats but its stretch doesn't (where copied
-passages begin, end or were edited) are single windows compared.
+by one hash. Where a k-gram repeats but its stretch doesn't (where copied passages
+begin, end or were edited), the stretches with that k-gram meet in one reference
+block, which is searched for repeated windows: by Lempel-Ziv factors for words
+(``factors``), by a suffix array for bytes (``suffixes``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from slotmill.llm.factors import repeated_by_factors
+from slotmill.llm.suffixes import repeated_by_suffixes
 from slotmill.llm.windows import WHITE_SPACE, RunHasher, Texts, WordHasher, covered, mix, texts, window_minima
-from slotmill.session import materialize
+
+#: K-grams that occur more often than this have their windows counted by Spark, which combines them before the shuffle.
+BLOCK_STRETCHES = 256
+
+#: Reference blocks are searched together up to about this many bytes.
+BLOCK_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
 class Unit:
-    """What windows count: words or bytes, the window's length, and that of its k-grams."""
+    """What windows count: words or bytes, the window's length, that of its k-grams, and the search within a reference block."""
 
     words: bool
     window: int
     gram: int
+    search: Callable[[list[bytes], np.ndarray, np.ndarray, int], np.ndarray]
 
 
-WORDS = Unit(words=True, window=35, gram=6)
-BYTES = Unit(words=False, window=400, gram=40)
+WORDS = Unit(words=True, window=35, gram=6, search=repeated_by_factors)
+BYTES = Unit(words=False, window=400, gram=40, search=repeated_by_suffixes)
 
 
 class _Reader:
@@ -77,18 +86,87 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(x).view(np.int64))
 
 
-def _find_stretches(stored: DataFrame, unit: Unit) -> DataFrame:
+def _find_stretches(rows: DataFrame, unit: Unit) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(unit)
         for batch in batches:
-            rows = batch.column("row").to_numpy()
+            keys = batch.column("row").to_numpy()
             for group in texts(batch.column("text")):
                 hashes, _, _, bounds = reader.read(group)
                 of, start, count, gram, content = reader.stretches(hashes, bounds)
-                yield pa.RecordBatch.from_arrays([pa.array(rows[group.first + of]), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
+                yield pa.RecordBatch.from_arrays([pa.array(keys[group.first + of]), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
                                                   _signed(gram), _signed(content)], names=["row", "start", "count", "gram", "content"])
 
-    return stored.select("row", "text").mapInArrow(find, "row long, start int, count int, gram long, content long")
+    return rows.mapInArrow(find, "row long, start int, count int, gram long, content long")
+
+
+def _listed(batches: Iterator[pa.RecordBatch], reader: _Reader) -> Iterator[tuple]:
+    """For each text: its row, its group of texts with the units read, its number in the group, and the columns of its ``stretches``."""
+    for batch in batches:
+        for group in texts(batch.column("text")):
+            units = reader.read(group)
+            for i in range(len(group.offsets) - 1):
+                flat = batch.column("stretches")[group.first + i].values
+                columns = {name: flat.field(name).to_numpy(zero_copy_only=False) for name in ("start", "count", "gram", "known")}
+                yield batch.column("row")[group.first + i].as_py(), group, units, i, columns
+
+
+def _cut_pieces(rows: DataFrame, unit: Unit) -> DataFrame:
+    """The listed ``stretches`` of each text as pieces of it."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, group, (_, first, last, bounds), i, listed in _listed(batches, _Reader(unit)):
+            low = listed["start"].astype(np.int64) + bounds[i]
+            high = low + listed["count"] - 1 + unit.window
+            if unit.words:
+                pieces = [b" ".join([group.data[a:b].tobytes() for a, b in zip(first[x:y].tolist(), last[x:y].tolist(), strict=True)])
+                          for x, y in zip(low.tolist(), high.tolist(), strict=True)]
+            else:
+                pieces = [group.data[x:y].tobytes() for x, y in zip(low.tolist(), high.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(listed["gram"]), pa.array(np.full(len(low), row)), pa.array(listed["start"]), pa.array(listed["count"]),
+                                              pa.array(listed["known"]), pa.array(pieces, pa.binary())], names=["gram", "row", "start", "count", "known", "piece"])
+
+    return rows.mapInArrow(find, "gram long, row long, start int, count int, known boolean, piece binary")
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Pieces sorted by k-gram, in tables of about ``BLOCK_BYTES`` that part no k-gram's pieces."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        rest = table if rest is None else pa.concat_tables([rest, table])
+        grams = rest.column("gram").to_numpy()
+        edges = np.flatnonzero(grams[1:] != grams[:-1]) + 1
+        size = np.cumsum([len(piece) for chunk in rest.column("piece").chunks for piece in chunk.to_pylist()])
+        done = 0
+        for edge, following in zip(edges.tolist(), [*edges[1:].tolist(), len(grams)], strict=True):
+            if size[following - 1] - (size[done - 1] if done else 0) > BLOCK_BYTES:
+                yield rest.slice(done, edge - done)
+                done = edge
+        rest = rest.slice(done)
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _search_blocks(pieces: DataFrame, unit: Unit) -> DataFrame:
+    """``(row, start, count)``: runs of windows of the unknown pieces that start elsewhere in their reference block too."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _whole_blocks(batches):
+            count = block.column("count").to_numpy().astype(np.int64)
+            repeated = unit.search(block.column("piece").to_pylist(), block.column("gram").to_numpy(), count, unit.window)
+            repeated &= ~np.repeat(block.column("known").to_numpy(), count)
+            of = np.repeat(np.arange(len(count)), count)
+            at = np.flatnonzero(repeated)
+            new = np.ones(len(at), bool)
+            new[1:] = (np.diff(at) > 1) | (np.diff(of[at]) > 0)
+            first = np.flatnonzero(new)
+            piece = of[at[first]]
+            start = block.column("start").to_numpy()[piece] + at[first] - (np.cumsum(count) - count)[piece]
+            yield pa.RecordBatch.from_arrays([pa.array(block.column("row").to_numpy()[piece]), pa.array(start.astype(np.int32)),
+                                              pa.array(np.diff(np.append(first, len(at))).astype(np.int32))], names=["row", "start", "count"])
+
+    return pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(find, "row long, start int, count int")
 
 
 def _hash_windows(rows: DataFrame, unit: Unit) -> DataFrame:
@@ -96,49 +174,52 @@ def _hash_windows(rows: DataFrame, unit: Unit) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(unit)
-        for batch in batches:
-            lists = batch.column("stretches")
-            for group in texts(batch.column("text")):
-                hashes, _, _, bounds = reader.read(group)
-                sums = reader.hasher.sums(hashes)
-                for i in range(len(group.offsets) - 1):
-                    flat = lists[group.first + i].values
-                    start, count = flat.field("start").to_numpy().astype(np.int64), flat.field("count").to_numpy().astype(np.int64)
-                    at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    window = reader.hasher.runs(sums, at + bounds[i], at + bounds[i] + unit.window)
-                    known = np.repeat(flat.field("known").to_numpy(zero_copy_only=False), count)
-                    yield pa.RecordBatch.from_arrays([_signed(window), pa.array(np.full(len(at), batch.column("row")[group.first + i].as_py())),
-                                                      pa.array(at.astype(np.int32)), pa.array(known)], names=["window", "row", "start", "known"])
+        for row, _, (hashes, _, _, bounds), i, listed in _listed(batches, reader):
+            count = listed["count"].astype(np.int64)
+            at = np.repeat(listed["start"] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            sums = reader.hasher.sums(hashes[bounds[i]:bounds[i + 1]])
+            yield pa.RecordBatch.from_arrays([_signed(reader.hasher.runs(sums, at, at + unit.window)), pa.array(np.full(len(at), row)), pa.array(at.astype(np.int32)),
+                                              pa.array(np.repeat(listed["known"], count))], names=["window", "row", "start", "known"])
 
-    return rows.select("row", "text", "stretches").mapInArrow(find, "window long, row long, start int, known boolean")
+    return rows.mapInArrow(find, "window long, row long, start int, known boolean")
 
 
-def _repeated_spans(stored: DataFrame, unit: Unit) -> DataFrame:
+def _repeated_spans(rows: DataFrame, unit: Unit, block_stretches: int) -> DataFrame:
     """``(row, start, count)``: runs of ``count`` windows from ``start`` on that occur elsewhere too."""
-    stretches = materialize(_find_stretches(stored, unit), "stretches")
-    distinct = materialize(stretches.groupBy("gram", "content").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "count")).alias("one")), "contents")
-    whole = stretches.join(distinct.where("n > 1").select("gram", "content"), ["gram", "content"], "left_semi").select("row", "start", "count")
-    open_grams = distinct.groupBy("gram").agg(F.count("*").alias("contents"), F.min("n").alias("least")).where("contents > 1 and least = 1")
-    unsettled = distinct.join(open_grams.select("gram"), "gram", "left_semi").select("one.*", (F.col("n") > 1).alias("known"))
-    lists = unsettled.groupBy("row").agg(F.collect_list(F.struct("start", "count", "known")).alias("stretches"))
-    windows = _hash_windows(stored.select("row", "text").join(lists, "row"), unit)
-    # Counted beside the rows, so that each window is shuffled once and never stored.
-    counted = windows.withColumn("n", F.count("*").over(Window.partitionBy("window")))
-    single = counted.where("n > 1 and not known").select("row", "start", F.lit(1).alias("count"))
-    return whole.unionByName(single)
-
-
-def remove_repeats(docs: DataFrame, unit: Unit, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+    stretches = _find_stretches(rows, unit)
+    often = stretches.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    shared = stretches.join(often, "gram")
+    contents = shared.groupBy("gram", "content").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "count")).alias("one"))
+    whole = shared.join(contents.where("n > 1").select("gram", "content"), ["gram", "content"], "left_semi").select("row", "start", "count")
+    # Where a k-gram has several contents, one of them a single copy, parts of that copy may be repeated.
+    unsettled = contents.groupBy("gram").agg(F.count("*").alias("contents"), F.min("n").alias("least")).where("contents > 1 and least = 1")
+    unsettled = contents.join(unsettled.select("gram", "contents"), "gram").select("one.*", "gram", (F.col("n") > 1).alias("known"), "contents")
+
+    def with_stretches(which: str) -> DataFrame:
+        lists = unsettled.where(which).groupBy("row").agg(F.collect_list(F.struct("start", "count", "gram", "known")).alias("stretches"))
+        return rows.join(lists, "row")
+
+    in_blocks = _search_blocks(_cut_pieces(with_stretches(f"contents <= {block_stretches}"), unit), unit)
+    windows = _hash_windows(with_stretches(f"contents > {block_stretches}"), unit)
+    repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    single = windows.where("not known").join(repeated, "window", "left_semi").select("row", "start", F.lit(1).alias("count"))
+    return whole.unionByName(in_blocks).unionByName(single)
+
+
+def remove_repeats(docs: DataFrame, unit: Unit, keep: tuple[str, ...] = ("doc_id",), text: str = "text",
+                   block_stretches: int = BLOCK_STRETCHES) -> DataFrame:
     """One row per document: the columns in ``keep`` as the struct ``document``, ``n``, ``n_removed``, ``n_spans`` and ``kept``.
 
     Removed is every word or byte in a window that also starts anywhere else, in the same
     document or another; all copies go. ``kept`` holds the other words joined by
     spaces, or the other bytes. Documents shorter than a window stay whole; a null text is empty.
     """
-    rows = docs.select(F.struct(*keep).alias("document"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
-    stored = materialize(rows, "texts")
-    spans = _repeated_spans(stored, unit).groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
-    joined = stored.join(spans, "row", "left").select("document", "text", "starts", "counts")
+    text_bytes = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.struct(*keep).alias("document"), text_bytes.alias("text"), F.xxhash64(*keep, text_bytes).alias("row"))
+    # All steps read every column of this one shuffle, so Spark runs it once; the texts are moved and stored no second time.
+    rows = rows.repartition("row")
+    spans = _repeated_spans(rows, unit, block_stretches).groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
+    joined = rows.join(spans, "row", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(unit)
@@ -164,5 +245,5 @@ def remove_repeats(docs: DataFrame, unit: Unit, keep: tuple[str, ...] = ("doc_id
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
                                               pa.array(kept, pa.binary())], names=["document", "n", "n_removed", "n_spans", "kept"])
 
-    document = stored.schema["document"].dataType.simpleString()
+    document = rows.schema["document"].dataType.simpleString()
     return joined.mapInArrow(cut, f"document {document}, n long, n_removed long, n_spans long, kept binary")
