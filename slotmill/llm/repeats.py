@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from slotmill.llm.factors import repeated_by_factors
 from slotmill.llm.suffixes import repeated_by_suffixes
 from slotmill.llm.windows import WHITE_SPACE, RunHasher, Texts, WordHasher, covered, mix, texts, window_minima
+from slotmill.session import materialize
 
 #: K-grams that occur more often than this have their windows counted by Spark, which combines them before the shuffle.
 BLOCK_STRETCHES = 256
@@ -184,12 +185,16 @@ def _hash_windows(rows: DataFrame, unit: Unit) -> DataFrame:
     return rows.mapInArrow(find, "window long, row long, start int, known boolean")
 
 
-def _repeated_spans(rows: DataFrame, unit: Unit, block_stretches: int) -> DataFrame:
-    """``(row, start, count)``: runs of ``count`` windows from ``start`` on that occur elsewhere too."""
-    stretches = _find_stretches(rows, unit)
+def _repeated_spans(rows: DataFrame, placed: DataFrame, unit: Unit, block_stretches: int) -> DataFrame:
+    """``(row, start, count)``: runs of ``count`` windows from ``start`` on that occur elsewhere too.
+
+    ``placed`` holds the same rows, partitioned by ``row``.
+    """
+    stretches = materialize(_find_stretches(rows, unit), "stretches")
     often = stretches.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    shared = stretches.join(often, "gram")
+    shared = materialize(stretches.join(often, "gram"), "shared")
     contents = shared.groupBy("gram", "content").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "count")).alias("one"))
+    contents = materialize(contents, "contents")
     whole = shared.join(contents.where("n > 1").select("gram", "content"), ["gram", "content"], "left_semi").select("row", "start", "count")
     # Where a k-gram has several contents, one of them a single copy, parts of that copy may be repeated.
     unsettled = contents.groupBy("gram").agg(F.count("*").alias("contents"), F.min("n").alias("least")).where("contents > 1 and least = 1")
@@ -197,7 +202,7 @@ def _repeated_spans(rows: DataFrame, unit: Unit, block_stretches: int) -> DataFr
 
     def with_stretches(which: str) -> DataFrame:
         lists = unsettled.where(which).groupBy("row").agg(F.collect_list(F.struct("start", "count", "gram", "known")).alias("stretches"))
-        return rows.join(lists, "row")
+        return placed.join(lists, "row")
 
     in_blocks = _search_blocks(_cut_pieces(with_stretches(f"contents <= {block_stretches}"), unit), unit)
     windows = _hash_windows(with_stretches(f"contents > {block_stretches}"), unit)
@@ -216,10 +221,10 @@ def remove_repeats(docs: DataFrame, unit: Unit, keep: tuple[str, ...] = ("doc_id
     """
     text_bytes = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.struct(*keep).alias("document"), text_bytes.alias("text"), F.xxhash64(*keep, text_bytes).alias("row"))
-    # All steps read every column of this one shuffle, so Spark runs it once; the texts are moved and stored no second time.
-    rows = rows.repartition("row")
-    spans = _repeated_spans(rows, unit, block_stretches).groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
-    joined = rows.join(spans, "row", "left")
+    # Both joins read every column of this one shuffle, so Spark runs it once; the texts are moved and stored no second time.
+    placed = rows.repartition("row")
+    spans = _repeated_spans(rows, placed, unit, block_stretches).groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
+    joined = placed.join(spans, "row", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(unit)

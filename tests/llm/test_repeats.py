@@ -3,14 +3,37 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from slotmill.llm import queries, repeats
+from slotmill.llm.factors import repeated_by_factors
+from slotmill.llm.suffixes import repeated_by_suffixes, sort_suffixes
 
 
-@pytest.mark.parametrize("unit", [repeats.WORDS, repeats.BYTES])
-def test_repeats_against_all_windows(spark, unit):
+def test_searches_of_a_block_against_all_windows():
+    rng = random.Random(4)
+    for _ in range(500):
+        window, shared, pieces = rng.choice([8, 10]), [rng.choice("ab") for _ in range(30)], []
+        for _ in range(rng.randrange(1, 7)):
+            at = rng.randrange(20)
+            pieces.append(shared[at:at + rng.randrange(8)] + [rng.choice("abcd") for _ in range(window)] + shared[at:at + 20])
+        windows = [tuple(p[i:i + window]) for p in pieces for i in range(len(p) - window + 1)]
+        often, counts, keys = Counter(windows), np.array([len(p) - window + 1 for p in pieces]), np.zeros(len(pieces), np.int64)
+        for search, gap in ((repeated_by_factors, " "), (repeated_by_suffixes, "")):
+            found = search([gap.join(p).encode() for p in pieces], keys, counts, window)
+            assert found.tolist() == [often[w] > 1 for w in windows], (search, pieces)
+
+
+def test_order_of_suffixes():
+    rng = random.Random(5)
+    for text in [b"", b"a", b"aaaa", *(bytes(rng.choice(b"\x00ab\xff") for _ in range(40)) for _ in range(300))]:
+        assert sort_suffixes(text, len(text) + 1).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+
+
+@pytest.mark.parametrize(("unit", "block_stretches"), [(repeats.WORDS, 256), (repeats.BYTES, 256), (repeats.WORDS, 2)])
+def test_repeats_against_all_windows(spark, unit, block_stretches):
     rng = random.Random(9)
     words = [f"w{i}é"[: rng.randrange(2, 6)] for i in range(400)]
     shared = [rng.choice(words) for _ in range(600)]
@@ -24,7 +47,7 @@ def test_repeats_against_all_windows(spark, unit):
     runs = [[x[i:i + unit.window] if not unit.words else tuple(x[i:i + unit.window]) for i in range(len(x) - unit.window + 1)] for x in items]
     often = Counter(r for x in runs for r in x)
     docs = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string").repartition(4)
-    found = {r.document.doc_id: r for r in repeats.remove_repeats(docs, unit).collect()}
+    found = {r.document.doc_id: r for r in repeats.remove_repeats(docs, unit, block_stretches=block_stretches).collect()}
     assert len(found) == len(made_up)
     for i, x in enumerate(items):
         gone = {j for s, r in enumerate(runs[i]) if often[r] > 1 for j in range(s, s + unit.window)}
