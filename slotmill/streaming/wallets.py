@@ -20,20 +20,23 @@ from slotmill.operators import ledger
 BALANCES_SCHEMA = "project string, seq_uid bigint, opening bigint, bought bigint, promo bigint, batch_id bigint"
 STATE_SCHEMA = "opening bigint, bought bigint, promo bigint"
 OUTPUT_SCHEMA = "project string, seq_uid bigint, opening bigint, bought bigint, promo bigint"
+BALANCE_COLUMNS = ["project", "seq_uid", "opening", "bought", "promo"]
+
+SEEDS = ["s_opening", "s_bought", "s_promo"]
+
+
+def _by_arrival(coin: dict) -> list[tuple]:
+    return [(True, 0) if coin[c] is None else (False, coin[c]) for c in ledger.ARRIVAL]
 
 
 def _update_wallet(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(ledger.ARRIVAL, kind="stable").reset_index(drop=True)
-    project, seq_uid = key
-    balances: dict[tuple, list[int]] = {}
-    if state.exists:
-        o, b, p = state.get
-        balances[(project, seq_uid)] = [int(o), int(b), int(p)]
-    ledger.fold_rows(rows, balances)
-    o, b, p = balances[(project, seq_uid)]
-    state.update((o, b, p))
-    yield pd.DataFrame({"project": [project], "seq_uid": [seq_uid], "opening": [o], "bought": [b], "promo": [p]})
+    # Most users have a handful of events, for which lists are many times faster than sorting and folding data frames.
+    coins = sorted((coin for chunk in chunks for coin in chunk["coin"]), key=_by_arrival)
+    balances = state.get if state.exists else [ledger.as_int(coins[0][c]) for c in SEEDS]
+    for coin in coins:
+        _, _, *balances = ledger.apply_event(coin["kind"], ledger.as_int(coin["value"]), *balances)
+    state.update(tuple(balances))
+    yield pd.DataFrame([(*key, *balances)], columns=BALANCE_COLUMNS)
 
 
 def wallet_stream(facts_stream: DataFrame, stored: DataFrame) -> DataFrame:
@@ -46,6 +49,8 @@ def wallet_stream(facts_stream: DataFrame, stored: DataFrame) -> DataFrame:
     seeds = stored.select("project", "seq_uid", F.col("opening").alias("s_opening"),
                           F.col("bought").alias("s_bought"), F.col("promo").alias("s_promo"))
     rows = coins.join(seeds, ["project", "seq_uid"], "left")
+    # Spark converts each column of each user on its own, so an event is one column.
+    rows = rows.select("project", "seq_uid", F.struct(*ledger.ARRIVAL, "kind", *SEEDS).alias("coin"))
     return rows.groupBy("project", "seq_uid").applyInPandasWithState(
         _update_wallet, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
