@@ -32,7 +32,7 @@ def test_order_of_suffixes():
         assert sort_suffixes(text, len(text) + 1).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-@pytest.mark.parametrize(("unit", "block_stretches"), [(repeats.WORDS, 256), (repeats.BYTES, 256), (repeats.WORDS, 2)])
+@pytest.mark.parametrize(("unit", "block_stretches"), [(repeats.WORDS, 256), (repeats.BYTES, 256), (repeats.WORDS, 2), (repeats.BYTES, 2)])
 def test_repeats_against_all_windows(spark, unit, block_stretches):
     rng = random.Random(9)
     words = [f"w{i}é"[: rng.randrange(2, 6)] for i in range(400)]
@@ -58,6 +58,28 @@ def test_repeats_against_all_windows(spark, unit, block_stretches):
     assert repeats.remove_repeats(docs.limit(0), unit).count() == 0
 
 
+@pytest.mark.parametrize("unit", [repeats.WORDS, repeats.BYTES])
+def test_copies_with_edits_are_compared_in_few_parts(spark, monkeypatch, unit):
+    rng = random.Random(2)
+    shared = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    made_up = [" ".join([*shared[:i], f"edit{i}", *shared[i + 1:]]) for i in range(150, 250)]
+    compared = []
+
+    def counted(pieces, *args):
+        compared.append((split(pieces, *args).count(), pieces.agg(F.sum("count")).first()[0]))
+        return split(pieces, *args)
+
+    split = repeats._split_stretches
+    monkeypatch.setattr(repeats, "_split_stretches", counted)
+    docs = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")
+    found = repeats.remove_repeats(docs, unit, block_stretches=4).collect()
+    # Only each document's own edit stays, which is found without a comparison of every window around it.
+    gone = {r.document.doc_id: r.n_removed for r in found}
+    items = [t.split() if unit.words else t for t in made_up]
+    assert compared and max(parts for parts, _ in compared) <= max(windows for _, windows in compared) / 5
+    assert all(gone[i] >= len(x) - (1 if unit.words else len("edit000")) for i, x in enumerate(items))
+
+
 def test_toxic_documents(spark, sf_small):
     found = queries.toxic_documents(spark, sf_small).withColumnRenamed("toxic", "found")
     right = found.join(spark.read.parquet(f"{sf_small}/labels.parquet"), "doc_id").agg(F.avg((F.col("found").cast("int") == F.col("toxic")).cast("int"))).first()[0]
