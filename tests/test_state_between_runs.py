@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from slotmill.plans.ingest import StoredState, run_batch
+from slotmill.plans.ingest import StoredState, process_batch, run_batch
 from slotmill.sinks.warehouse import Warehouse
 from tests.test_worked_cases import REGISTRY_SCHEMA, _fx, _ips, _raw
 
@@ -81,3 +81,9 @@ def test_two_runs_equal_one_and_replays_change_nothing(spark, state, one_run, tm
     assert {r.slot for r in warehouse.read("facts").select("slot").distinct().collect()} == {1}
     log = warehouse.read("run_log").groupBy("slot").agg(F.max("is_replay").alias("replayed"), F.max("status").alias("status")).collect()
     assert sorted((r.slot, r.replayed, r.status) for r in log) == [(1, False, "finish"), (2, True, "finish")]
+
+
+def test_throttling_is_not_repeated_for_the_keys_of_later_runs(spark, state):
+    keys = process_batch(_lines(spark, 1, 2), state)["throttled"]
+    assert any("ingest-kept-writes" in path for path in keys.inputFiles())
+    assert sorted((r.prop, r.slot) for r in keys.collect()) == [("last_login_time", 1), ("register_time", 1)]

@@ -8,6 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import functions as F
 
 from slotmill.functions.referrer import parse_referrer
+from slotmill.functions.text import canonical_event
 from slotmill.functions.time import local_datetime_number, normalize_ts, slot_of
 from slotmill.operators import enrich, store
 from slotmill.operators import events as ev
@@ -152,3 +153,10 @@ def test_ledger_trace():
         cb, cp, i, b, p = spend_split(v, i, b, p)
         trace.append((cb, cp, i, b, p))
     assert trace == [(37, 13, 50, 300, 100), (112, 38, 0, 226, 75), (300, 100, 0, -74, -25), (2, 8, 0, -76, -33)]
+
+
+def test_event_names_stop_at_the_first_empty_level(spark):
+    cases = [(None, None), ([], ""), (["a"], "a."), (["a.b", "c d", "Z_9"], "ab.cd.Z_9."), (["a", None, "c"], "a."), (["a", "..", "c"], "a."),
+             (["", "b"], ""), (list("abcdefg"), "a.b.c.d.e.f."), (["x" * 250, "y" * 9], "x" * 250 + ".yyyyy")]
+    df = spark.createDataFrame(cases, "levels array<string>, name string")
+    assert [r.found for r in df.select(canonical_event(F.col("levels")).alias("found")).collect()] == [name for _, name in cases]
