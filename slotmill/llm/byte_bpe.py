Encode each new piece of text when it is first looked up

Symptom: token_digests spends most of its CPU time in Python, far more than a pass over the texts needs.
Evidence: Over 0.51 GB its tasks took 636 CPU seconds a GB, 589 of them in Python. A profile of 8,000 texts shows a quarter of that in building a set of pieces per text, checking it against the remembered ones, and translating characters that have no entry in the table.
Fix: Remembered pieces are a dictionary that encodes a missing piece itself, so each piece is looked up once and no sets are built; the translation table now has an entry for every byte.
Effect: at 0.6 GB of input CPU 892 -> 496 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 138 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5394 -> 3928 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 174 -> 106 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 299 -> 254 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Pre-tokens whose ids a task remembers; beyond that it starts afresh.
+#: Pieces whose ids a task remembers; beyond that it starts afresh.
 REMEMBERED = 400_000
 
 #: Byte b is written as this character: itself where printable and not a space, else one from U+0100 on.
@@ -71,28 +71,35 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
     return b"".join(pieces) + _field(2, trainer) + _field(3, normaliser)
 
 
+class PieceIds(dict):
+    """The ids of pieces as little-endian unsigned 32-bit integers; a piece is encoded when it is first looked up."""
+
+    #: All bytes have an entry, as ``str.translate`` is slow for characters without one.
+    _WRITTEN = "".join(BYTE_CHARACTERS[b] for b in range(256))
+
+    def __init__(self, tokens: list[bytes]):
+        super().__init__()
+        self._encode = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens)).encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self._encode(piece.encode().decode("latin-1").translate(self._WRITTEN))
+        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+
 class ByteBpe:
     """Encodes texts to ids and decodes ids to bytes."""
 
     def __init__(self, tokens: list[bytes]):
         self._tokens = tokens
-        self._model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._table = {b: c for b, c in BYTE_CHARACTERS.items() if ord(c) != b}
-        self._known: dict[str, bytes] = {}
+        self._ids = PieceIds(tokens)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids as little-endian unsigned 32-bit integers."""
-        pieces = self._split(text)
-        new = [p for p in {*pieces} if p not in self._known]
-        if new:
-            if len(self._known) + len(new) > REMEMBERED:
-                self._known.clear()
-                new = list({*pieces})
-            written = [p.encode().decode("latin-1").translate(self._table) for p in new]
-            for piece, ids in zip(new, self._model.encode(written, num_threads=1), strict=True):
-                self._known[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return np.frombuffer(b"".join(map(self._known.__getitem__, pieces)), "<u4")
+        return np.frombuffer(b"".join(map(self._ids.__getitem__, self._split(text))), "<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self._tokens.__getitem__, ids.tolist()))

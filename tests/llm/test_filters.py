@@ -149,3 +149,16 @@ def test_tokens_equal_those_of_another_library(docs, vocabulary):
         ids = other.encode_ordinary(row.text or "")
         assert bytes(row.ids) == b"".join(i.to_bytes(4, "little") for i in ids)
         assert hashlib.sha256(row.decoded).digest() == hashlib.sha256((row.text or "").encode()).digest()
+
+
+def test_tokens_do_not_depend_on_how_many_pieces_are_remembered(vocabulary, monkeypatch):
+    with open(vocabulary) as lines:
+        tokens = byte_bpe.read_ranks(lines.readlines())
+    texts = [t or "" for t in made_up_texts()]
+    whole = [byte_bpe.ByteBpe(tokens).encode(t).tolist() for t in texts]
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 3)
+    forgetful = byte_bpe.ByteBpe(tokens)
+    for text, ids in zip(texts, whole, strict=True):
+        assert forgetful.encode(text).tolist() == ids
+        assert forgetful.decode(forgetful.encode(text)) == text.encode()
+        assert len(forgetful._ids) <= 3
