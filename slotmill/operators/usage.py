Count the users of name-tree nodes without listing them per node

Symptom: event_tree_report shuffles several times the size of the tables it reads.
Evidence: Over 0.02 GB it wrote and read 111 MB of shuffle data. The largest part, 44 MB, was one row per user and node, made only to drop repeats before counting.
Fix: A user's distinct names are sorted, where the names below a node stand together, and the user is counted at the first of them. Only the names are shuffled, by user.
Effect: at 1 GB of input CPU 521 -> 474 s, shuffle 1.02 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 285 -> 151 MB; at 6 GB of input CPU 1670 -> 1426 s, shuffle 5.64 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 940 -> 386 MB; with hot keys, at 1 GB of input CPU 507 -> 466 s, shuffle 0.95 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -71,7 +71,11 @@ def campaign_revenue(profiles: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def event_tree_report(facts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Use of every node of the event-name tree, which is any beginning of a name up to a dot."""
+    """Use of every node of the event-name tree, which is any beginning of a name up to a dot.
+
+    In the sorted names of a user, those below a node stand together, so the user counts
+    for a node at the first of them: no list of users per node has to be shuffled.
+    """
     def dotted(event: Column) -> Column:
         return F.when(event.endswith("."), event).otherwise(F.concat(event, F.lit(".")))
 
@@ -88,8 +92,10 @@ def event_tree_report(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     report = nodes(names).groupBy("project", "node", "depth").agg(
         F.count("*").alias("names"), F.count_if(F.col("events").isNull()).alias("unused"), F.coalesce(F.sum("events"), zero).alias("events"),
         F.coalesce(F.sum("total"), zero).alias("total"), F.max("last_date").alias("last_date"))
-    users = nodes(used.select("project", "event", "seq_uid").distinct()).select("project", "node", "seq_uid").distinct()
-    users = users.groupBy("project", "node").agg(F.count("*").alias("users"))
+    before = F.lag("event").over(Window.partitionBy(*USER).orderBy("event"))
+    by_user = used.select(*USER, "event").distinct().withColumn("before", before)
+    first = nodes(by_user).where(F.col("before").isNull() | ~F.col("before").startswith(F.col("node")))
+    users = first.groupBy("project", "node").agg(F.count("*").alias("users"))
     return report.join(users, ["project", "node"], "left").select(
         "project", "node", "depth", "names", "unused", "events", F.coalesce("users", zero).alias("users"), "total", "last_date")
 
